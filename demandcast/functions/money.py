@@ -1,0 +1,17 @@
+"""Money arithmetic.  Amounts are doubles rounded to cents."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def round_half_away(c: Column, places: int = 2) -> Column:
+    """Round to ``places`` decimals, halves away from zero (Spark's ``round``)."""
+    return F.round(c, places)
+
+
+def fare_from_trip(km: Column, minutes: Column, noise: Column) -> Column:
+    """Metered fare: 2.5 + 1.8 per km + 0.2 per minute + noise, at least 3.00, in cents."""
+    base = F.lit(2.5) + F.lit(1.8) * km + F.lit(0.2) * minutes + noise
+    return F.when(base.isNotNull(), F.round(F.greatest(F.lit(3.0), base), 2))
