@@ -67,20 +67,42 @@ class LinearPredictor:
         return np.asarray(features, dtype="float64") @ self.weights
 
 
+def _dumps_by_value(obj) -> bytes:
+    """Pickle ``obj`` with its class definition included, so Python workers can
+    load it without the defining module being installed on them."""
+    import sys
+
+    from pyspark import cloudpickle
+
+    module = sys.modules.get(type(obj).__module__)
+    by_value = module is not None and module.__name__ not in ("builtins", "__main__")
+    if by_value:
+        cloudpickle.register_pickle_by_value(module)
+    try:
+        return cloudpickle.dumps(obj)
+    finally:
+        if by_value:
+            cloudpickle.unregister_pickle_by_value(module)
+
+
 def score_with_predictor(df: DataFrame, predictor, columns=FEATURE_COLUMNS,
                          output: str = "predicted") -> DataFrame:
     """Score rows with a Python object's ``predict``, in Arrow batches.
 
     The object is shipped once per executor as a broadcast variable, and each
     batch of rows becomes one matrix (nulls read as 0), so Python runs once per
-    batch, not once per row.
+    batch, not once per row.  A worker unpickles the object once and reuses it.
     """
-    bc = df.sparkSession.sparkContext.broadcast(predictor)
+    bc = df.sparkSession.sparkContext.broadcast(_dumps_by_value(predictor))
+    loaded = {}
 
     @F.pandas_udf("double")
     def _predict(features: pd.DataFrame) -> pd.Series:
+        import pickle
+        if "model" not in loaded:
+            loaded["model"] = pickle.loads(bc.value)
         matrix = features.astype("float64").fillna(0.0).to_numpy()
-        return pd.Series(np.asarray(bc.value.predict(matrix), dtype="float64"))
+        return pd.Series(np.asarray(loaded["model"].predict(matrix), dtype="float64"))
 
     packed = F.struct(*[F.col(c).cast("double").alias(c) for c in columns])
     return df.withColumn(output, _predict(packed))
