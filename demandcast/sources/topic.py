@@ -108,13 +108,21 @@ def from_kafka_columns(df: DataFrame) -> DataFrame:
                      F.col("timestampType").alias("broker_time_type"))
 
 
+def _is_single_file(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` names one Parquet file rather than a folder of them."""
+    files = spark.read.schema(MESSAGE_SCHEMA).parquet(path).inputFiles()
+    return len(files) == 1 and files[0].rstrip("/").endswith(path.rstrip("/").split("/")[-1])
+
+
 def read_message_stream(spark: SparkSession, path: str | None = None, *, brokers: str | None = None,
-                        topic: str | None = None, file_glob: str | None = None,
+                        topic: str | None = None,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """A streaming DataFrame of messages from Kafka or from Parquet message files.
 
-    ``file_glob`` restricts the file source to matching file names, so a data
-    folder's message table can be replayed in place.
+    With ``brokers`` the topic is read from its earliest offsets.  Otherwise
+    ``path`` is a folder that message files are appended to, or a single
+    Parquet file holding a topic's messages; a single file is streamed from its
+    folder with a file-name filter, since the file source watches folders.
     """
     if brokers:
         reader = spark.readStream.format("kafka")
@@ -122,17 +130,21 @@ def read_message_stream(spark: SparkSession, path: str | None = None, *, brokers
             reader = reader.option(k, v)
         return from_kafka_columns(reader.load())
     reader = spark.readStream.schema(MESSAGE_SCHEMA)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if _is_single_file(spark, path):
+        folder, name = path.rstrip("/").rsplit("/", 1)
+        reader = reader.option("pathGlobFilter", name)
+        path = folder
+    else:
+        reader = reader.option("recursiveFileLookup", "true")
     return reader.parquet(path).select(*[f.name for f in MESSAGE_SCHEMA.fields])
 
 
 def append_messages(messages: DataFrame, folder: str) -> None:
-    """Append a batch of messages to a file topic folder (a new sub-folder per call)."""
+    """Append a batch of messages to a file topic folder as new Parquet files."""
     messages.select(*[F.col(f.name).cast(f.dataType) for f in MESSAGE_SCHEMA.fields]) \
-        .write.mode("errorifexists").parquet(folder)
+        .write.mode("append").parquet(folder)
 
 
 def publish_to_kafka(values: DataFrame, brokers: str, topic: str) -> None:
