@@ -40,8 +40,13 @@ class Grid:
 
 
 def load_grid(spark: SparkSession, data_dir: str, grid_id: int = 1) -> Grid:
-    """Read one row of ``grid_spec``; grid ids are unique, so at most one row moves."""
-    rows = (read_table(spark, data_dir, "grid_spec")
+    """Read one row of the data folder's ``grid_spec`` table."""
+    return load_grid_at(spark, table_path(data_dir, "grid_spec"), grid_id)
+
+
+def load_grid_at(spark: SparkSession, path: str, grid_id: int = 1) -> Grid:
+    """Read one row of a ``grid_spec`` table; grid ids are unique, so at most one row moves."""
+    rows = (spark.read.parquet(path)
             .where(F.col("grid_id") == grid_id).limit(2).collect())
     if len(rows) != 1:
         raise ValueError(f"grid_spec has {len(rows)} rows with grid_id={grid_id}")
