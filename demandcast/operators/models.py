@@ -17,7 +17,7 @@ from __future__ import annotations
 import json
 import logging
 import math
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
@@ -39,7 +39,12 @@ ROWS_PER_PARTITION = 200_000
 class ForecasterSpec:
     """What to fit.  Defaults follow the original pipeline: 200 boosted trees
     of depth 6, seed 42, squared error and a learning rate of 0.3 per tree
-    (MLlib's boosting fits twice the residual, so its step size is half that)."""
+    (MLlib's boosting fits twice the residual, so its step size is half that).
+
+    MLlib trees have no L2 penalty on leaf values, which keeps small leaves of
+    the original booster close to zero; ``min_leaf`` (rows per leaf) is the
+    regulariser used instead.
+    """
 
     kind: str = "gbt"
     trees: int = 200
@@ -48,25 +53,25 @@ class ForecasterSpec:
     learning_rate: float = 0.3
     label: str = "target"
     basis: str = "rows"
-    extra: dict = field(default_factory=dict)
+    min_leaf: int = 10
 
     def estimator(self):
         if self.kind == "gbt":
             return GBTRegressor(featuresCol="features", labelCol=self.label, lossType="squared",
                                 maxIter=self.trees, maxDepth=self.depth,
                                 stepSize=self.learning_rate / 2, seed=self.seed,
-                                checkpointInterval=10)
+                                minInstancesPerNode=self.min_leaf, checkpointInterval=10)
         if self.kind == "forest":
             return RandomForestRegressor(featuresCol="features", labelCol=self.label,
                                          numTrees=self.trees, maxDepth=self.depth,
                                          featureSubsetStrategy="all", seed=self.seed,
-                                         checkpointInterval=10)
+                                         minInstancesPerNode=self.min_leaf, checkpointInterval=10)
         raise ValueError(f"unknown model kind {self.kind!r}")
 
 
 GBT = ForecasterSpec()
 # Fully grown trees are capped at depth 10; every feature is tried at each split.
-FOREST = ForecasterSpec(kind="forest", depth=10)
+FOREST = ForecasterSpec(kind="forest", depth=10, min_leaf=1)
 
 
 def model_inputs(df: DataFrame) -> DataFrame:
