@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from demandcast.functions.calendar import hour_floor, instant_to_ntz
 from demandcast.sources.csv_files import read_part_files
 from demandcast.sources.tables import load_grid, read_table, table_path
-from demandcast.sources.topic import append_messages, read_message_stream, rejection_reason
+from demandcast.sources.topic import append_messages, decode, read_message_stream
 from demandcast.session import scratch_dir
 from demandcast.streaming import hourly
 from demandcast.streaming.events import decoded, good_events
@@ -33,10 +33,10 @@ def message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_message_stream(spark, table_path(data_dir, "pickup_messages"))
 
 
-def _sink(spark: SparkSession, stream: DataFrame, purpose: str) -> DataFrame:
+def _sink(spark: SparkSession, stream: DataFrame, purpose: str, conf: dict | None = None) -> DataFrame:
     """Drain ``stream`` into a fresh Parquet sink and return its committed rows."""
     work = scratch_dir(spark, purpose)
-    run_stream(stream, f"{work}/out", f"{work}/out/_chk")
+    run_stream(stream, f"{work}/out", f"{work}/out/_chk", conf=conf)
     return spark.read.parquet(f"{work}/out")
 
 
@@ -161,10 +161,9 @@ def stream_sliding_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bad messages with the reason, routed to a quarantine sink."""
-    bad = (message_stream(spark, data_dir)
-           .select("topic_partition", "msg_offset", rejection_reason("msg_value").alias("reason"),
-                   F.col("msg_value").cast("string").alias("value_text"))
-           .where(F.col("reason").isNotNull()))
+    bad = (decode(message_stream(spark, data_dir), keep=("topic_partition", "msg_offset"))
+           .where(F.col("reason").isNotNull())
+           .select("topic_partition", "msg_offset", "reason", "value_text"))
     return _sink(spark, bad, "stream-quarantine")
 
 

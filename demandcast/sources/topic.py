@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from demandcast.functions.calendar import EVENT_TIME_PATTERN, parse_event_time
+from demandcast.functions.calendar import parse_event_time
 
 MESSAGE_SCHEMA = T.StructType([
     T.StructField("msg_key", T.BinaryType()),
@@ -27,8 +27,10 @@ MESSAGE_SCHEMA = T.StructType([
     T.StructField("broker_time_type", T.IntegerType()),
 ])
 
-# Fields read from an event body; other fields are ignored.
-EVENT_BODY_SCHEMA = "pickup_datetime string, pickup_latitude double, pickup_longitude double"
+# Fields read from an event body (other fields are ignored), plus the parser's
+# record of bodies that are not one well-formed JSON object.
+EVENT_BODY_SCHEMA = ("pickup_datetime string, pickup_latitude double, pickup_longitude double, "
+                     "_corrupt string")
 
 
 def value_text(value: Column | str = "msg_value") -> Column:
@@ -36,47 +38,36 @@ def value_text(value: Column | str = "msg_value") -> Column:
     return v.cast("string")
 
 
-def is_json_object(text: Column) -> Column:
-    """True when the text is one complete JSON object."""
-    return F.coalesce(F.try_parse_json(text).isNotNull() & F.ltrim(text).startswith("{"),
-                      F.lit(False))
+def decode(messages: DataFrame, value: Column | str = "msg_value", keep: tuple = ()) -> DataFrame:
+    """Decode message bodies; each body is parsed once.
 
-
-def decode_columns(value: Column | str = "msg_value") -> dict[str, Column]:
-    """Columns decoded from a message body: good, pickup_datetime (ntz), coordinates.
-
-    ``good`` means valid UTF-8, one JSON object, and a text time of the event
-    shape.  Coordinates are the JSON numbers when the body is an object.
+    Adds to the ``keep`` columns: ``value_text`` (the body as text), ``good``
+    (valid UTF-8, one complete JSON object, and a text time of the event shape),
+    ``pickup_datetime`` (``timestamp_ntz``, null unless good), both coordinates
+    (the JSON numbers when the body is an object) and ``reason`` ('not_json',
+    'no_time', or null for a good message).
     """
-    text = value_text(value)
-    body = F.from_json(text, EVENT_BODY_SCHEMA)
-    is_obj = F.is_valid_utf8(text) & is_json_object(text)
-    raw_time = body["pickup_datetime"]
-    time = parse_event_time(raw_time)
-    good = is_obj & F.coalesce(raw_time.rlike(EVENT_TIME_PATTERN), F.lit(False)) & time.isNotNull()
-    return {
-        "good": good,
-        "pickup_datetime": F.when(good, time),
-        "pickup_latitude": F.when(is_obj, body["pickup_latitude"]),
-        "pickup_longitude": F.when(is_obj, body["pickup_longitude"]),
-    }
+    staged = messages.select(*keep, value_text(value).alias("value_text"))
+    parsed = staged.select("*", F.from_json(
+        "value_text", EVENT_BODY_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt"}).alias("_body"))
+    body = F.col("_body")
+    is_obj = F.coalesce(F.is_valid_utf8("value_text") & body.isNotNull() & body["_corrupt"].isNull()
+                        & F.ltrim("value_text").startswith("{"), F.lit(False))
+    flagged = parsed.select("*", is_obj.alias("_is_obj"),
+                            parse_event_time(body["pickup_datetime"]).alias("_time"))
+    good = F.col("_is_obj") & F.col("_time").isNotNull()
+    return flagged.select(
+        *keep, "value_text", good.alias("good"),
+        F.when(good, F.col("_time")).alias("pickup_datetime"),
+        F.when(F.col("_is_obj"), body["pickup_latitude"]).alias("pickup_latitude"),
+        F.when(F.col("_is_obj"), body["pickup_longitude"]).alias("pickup_longitude"),
+        F.when(~F.col("_is_obj"), "not_json").when(~good, "no_time").alias("reason"))
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
     """One typed row per message, bad ones kept with nulls and good = false."""
-    cols = decode_columns("msg_value")
-    return messages.select("topic_partition", "msg_offset",
-                           *[c.alias(name) for name, c in cols.items()])
-
-
-def rejection_reason(value: Column | str = "msg_value") -> Column:
-    """'not_json', 'no_time' or null for a good message."""
-    text = value_text(value)
-    is_obj = F.is_valid_utf8(text) & is_json_object(text)
-    raw_time = F.from_json(text, EVENT_BODY_SCHEMA)["pickup_datetime"]
-    time_ok = F.coalesce(raw_time.rlike(EVENT_TIME_PATTERN) & parse_event_time(raw_time).isNotNull(),
-                         F.lit(False))
-    return F.when(~is_obj, "not_json").when(~time_ok, "no_time")
+    return decode(messages, keep=("topic_partition", "msg_offset")).select(
+        "topic_partition", "msg_offset", "good", "pickup_datetime", "pickup_latitude", "pickup_longitude")
 
 
 def event_json(ts: str = "pickup_datetime", lat: str = "pickup_latitude",

@@ -12,19 +12,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demandcast.functions.calendar import instant_to_ntz, ntz_to_instant
-from demandcast.sources.topic import decode_columns
+from demandcast.sources.topic import decode
 
 HOUR = "1 hour"
 
 
 def decoded(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Messages with ``good``, ``event_time`` (instant) and both coordinates."""
-    cols = decode_columns("msg_value")
-    return messages.select(
-        *keep, cols["good"].alias("good"),
-        ntz_to_instant(cols["pickup_datetime"]).alias("event_time"),
-        cols["pickup_latitude"].alias("pickup_latitude"),
-        cols["pickup_longitude"].alias("pickup_longitude"))
+    return decode(messages, keep=keep).select(
+        *keep, "good", ntz_to_instant(F.col("pickup_datetime")).alias("event_time"),
+        "pickup_latitude", "pickup_longitude")
 
 
 def good_events(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

@@ -47,49 +47,54 @@ def dedup_hourly_counts(messages_with_events: DataFrame, watermark: str = WATERM
             .select(window_start_ntz().alias("hour_ts"), "pickups"))
 
 
-def _history_windows(events: DataFrame, keys: list, watermark: str | None) -> DataFrame:
-    """One sliding aggregate per key: windows of four hours sliding by one hour.
-
-    For the window [s, s + 4 h) the last hour [s + 3 h, s + 4 h) is the hour
-    being described; the three hours before it are its clock-hour history.
-    The window closes when the described hour does, so history costs no extra
-    delay.  Hours with no event of their own are dropped.
+def _history_windows(events: DataFrame, keys: list, watermark_hours: int,
+                     marked: bool = False) -> DataFrame:
+    """Pickups of each hour with its clock-hour history, from one aggregate.
+
+    Every event is counted in its own hour and, shifted forward by one, two
+    and three hours, as history of the three hours after it; the copies are
+    grouped by tumbling hour of the shifted time.  All copies of an hour are
+    final when its own events are, so the watermark on the shifted time is
+    delayed by three more hours: an hour is emitted when its end is at most the
+    latest event time minus ``watermark_hours``.  Hours with no event of their
+    own are dropped.  (When ``marked`` the caller has already exploded and
+    watermarked the events with ``shifted_events``.)
     """
-    marked = events.withWatermark("event_time", watermark) if watermark else events
-    windowed = (marked.select(*keys, "event_time",
-                        F.window("event_time", "4 hours", "1 hour").alias("window")))
-    start = F.col("window.start")
-    t = F.col("event_time")
-    own = t >= start + F.expr("INTERVAL 3 HOURS")
-    prev1 = (t >= start + F.expr("INTERVAL 2 HOURS")) & ~own
-    roles = windowed.select(*keys, "window", own.cast("int").alias("_own"),
-                            prev1.cast("int").alias("_prev1"), (~own).cast("int").alias("_prev3"))
-    agg = (roles.groupBy(*keys, "window")
-           .agg(F.sum("_own").alias("pickups"), F.sum("_prev1").alias("_prev1"),
-                F.sum("_prev3").alias("_prev3")))
-    hour_ts = window_start_ntz() + F.expr("INTERVAL 3 HOURS")
+    shifted = events if marked else shifted_events(events, watermark_hours)
+    k = F.col("_shift")
+    agg = (shifted.groupBy(*keys, F.window("_shifted_time", HOUR).alias("window"))
+           .agg(F.count_if(k == 0).alias("pickups"), F.count_if(k == 1).alias("_prev1"),
+                F.count_if(k > 0).alias("_prev3")))
     return (agg.where(F.col("pickups") > 0)
-            .select(*keys, hour_ts.alias("hour_ts"), F.col("pickups").cast("bigint").alias("pickups"),
+            .select(*keys, window_start_ntz().alias("hour_ts"), "pickups",
                     F.col("_prev1").cast("double").alias("prev_1h"),
                     (F.col("_prev3") / 3.0).alias("prev_3h_mean")))
 
 
-def sliding_history(events: DataFrame, watermark: str = WATERMARK) -> DataFrame:
-    """City-wide (hour_ts, pickups, prev_1h, prev_3h_mean) from one sliding aggregate."""
-    return _history_windows(events, [], watermark)
+def shifted_events(events: DataFrame, watermark_hours: int) -> DataFrame:
+    """Four copies of each event, shifted by 0..3 hours, under the delayed watermark."""
+    shifted = events.select("*", F.explode(F.array(*[F.lit(i) for i in range(4)])).alias("_shift"))
+    shifted = shifted.withColumn("_shifted_time",
+                                 F.col("event_time") + F.make_dt_interval(hours=F.col("_shift")))
+    return shifted.withWatermark("_shifted_time", f"{watermark_hours + 3} hours")
+
+
+def sliding_history(events: DataFrame, watermark_hours: int = 1) -> DataFrame:
+    """City-wide (hour_ts, pickups, prev_1h, prev_3h_mean) from one aggregate."""
+    return _history_windows(events, [], watermark_hours)
 
 
-def zone_features(events: DataFrame, grid: Grid, watermark: str = WATERMARK) -> DataFrame:
+def zone_features(events: DataFrame, grid: Grid, watermark_hours: int = 1) -> DataFrame:
     """Per fixed-grid zone and hour: pickups, clock-hour history, hour and weekday
     (Monday 0), the features of the batch ``clock_features``.
 
     The watermark follows every good event; only events with both coordinates
     are counted in a zone.
     """
-    located = (events.withWatermark("event_time", watermark)
+    located = (shifted_events(events, watermark_hours)
                .where(F.col("pickup_latitude").isNotNull() & F.col("pickup_longitude").isNotNull()))
     zoned = assign_fixed_grid(located, grid).drop("lat_bin", "lon_bin")
-    out = _history_windows(zoned, ["zone_id"], None)
+    out = _history_windows(zoned, ["zone_id"], watermark_hours, marked=True)
     return out.select("zone_id", "hour_ts", "pickups", "prev_1h", "prev_3h_mean",
                       F.hour("hour_ts").alias("hour"), batch_weekday("hour_ts").alias("weekday"))
 

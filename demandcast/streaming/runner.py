@@ -19,12 +19,14 @@ CSV_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 def run_stream(df: DataFrame, path: str, checkpoint: str, fmt: str = "parquet", *,
                drain: bool = True, timeout_s: float = 60.0, options: dict | None = None,
-               query_name: str | None = None) -> None:
+               query_name: str | None = None, conf: dict | None = None) -> None:
     """Append ``df`` to a file sink at ``path`` and wait for the run to end.
 
     With ``drain`` the query processes everything available and stops by
     itself (the time limit still applies); otherwise it runs on the default
     trigger and is stopped after ``timeout_s`` seconds.  A failed query raises.
+    ``conf`` holds SQL settings for this query only: a streaming query keeps a
+    copy of the session settings taken when it starts.
     """
     writer = (df.writeStream.outputMode("append").format(fmt)
               .option("path", path).option("checkpointLocation", checkpoint))
@@ -38,7 +40,18 @@ def run_stream(df: DataFrame, path: str, checkpoint: str, fmt: str = "parquet",
         writer = writer.queryName(query_name)
     if drain:
         writer = writer.trigger(availableNow=True)
-    query = writer.start()
+    spark = df.sparkSession
+    saved = {k: spark.conf.get(k, None) for k in (conf or {})}
+    for k, v in (conf or {}).items():
+        spark.conf.set(k, v)
+    try:
+        query = writer.start()
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
     try:
         finished = query.awaitTermination(timeout_s)
         if not finished:

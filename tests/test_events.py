@@ -5,15 +5,15 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from demandcast.plans import jobs, stream
-from demandcast.sources.topic import decode_columns
+from demandcast.sources.topic import decode
 from support import sf_dir
 
 
 def test_encoding_round_trips(spark):
     data = sf_dir("0.01")
     encoded = jobs.event_encoding(spark, data)
-    cols = decode_columns(F.encode("event_json", "UTF-8"))
-    back = encoded.select("trip_id", *[c.alias(n) for n, c in cols.items()])
+    back = decode(encoded, F.encode("event_json", "UTF-8"), keep=("trip_id",)).select(
+        "trip_id", "good", "pickup_datetime", "pickup_latitude", "pickup_longitude")
     trips = jobs.valid_trips(spark, data).select("trip_id", "pickup_datetime", "pickup_latitude",
                                                  "pickup_longitude")
     assert back.where(~F.col("good")).count() == 0
