@@ -58,14 +58,6 @@ def with_edge_bin(df: DataFrame, out: str, x: Column, lo: Column | float, hi: Co
     return df.drop(f"{t}_x", f"{t}_lo", f"{t}_w", f"{t}_top", f"{t}_g")
 
 
-def widen_degenerate(lo: Column, hi: Column) -> tuple[Column, Column]:
-    """Move both ends of a zero-width extent out by 0.1% of their size (0.001 at 0)."""
-    same = lo == hi
-    lo2 = F.when(same, lo - F.when(lo == 0, F.lit(0.001)).otherwise(F.abs(lo) * 0.001)).otherwise(lo)
-    hi2 = F.when(same, hi + F.when(hi == 0, F.lit(0.001)).otherwise(F.abs(hi) * 0.001)).otherwise(hi)
-    return lo2, hi2
-
-
 def zone_key(lat_bin: Column | str, lon_bin: Column | str) -> Column:
     """Zone id text, latitude bin first: '3_17'.  Null if either bin is null."""
     return F.concat(_col(lat_bin).cast("string"), F.lit("_"), _col(lon_bin).cast("string"))

@@ -70,6 +70,13 @@ def typed_trip_columns() -> list[Column]:
     return out
 
 
+def valid_rows(trips: DataFrame, grid: Grid, period: Period = Period()) -> DataFrame:
+    """Raw records with a valid pickup time and point, repeats still included."""
+    return (trips.select(*TRIP_COLUMNS)
+            .where(point_in_box(F.col("pickup_latitude"), F.col("pickup_longitude"), grid))
+            .where(rejection_reason(trips, grid, period).isNull()))
+
+
 def validate_trips(trips: DataFrame, grid: Grid, period: Period = Period()) -> DataFrame:
     """Distinct valid trip records with typed times.
 
@@ -78,10 +85,7 @@ def validate_trips(trips: DataFrame, grid: Grid, period: Period = Period()) -> D
     two different unparseable drop-off texts stay different) after the filter,
     which keeps the de-duplication shuffle as small as possible.
     """
-    valid = (trips.select(*TRIP_COLUMNS)
-             .where(point_in_box(F.col("pickup_latitude"), F.col("pickup_longitude"), grid))
-             .where(rejection_reason(trips, grid, period).isNull()))
-    return valid.dropDuplicates().select(*typed_trip_columns())
+    return valid_rows(trips, grid, period).dropDuplicates().select(*typed_trip_columns())
 
 
 def quarantine_trips(trips: DataFrame, grid: Grid, period: Period = Period()) -> DataFrame:

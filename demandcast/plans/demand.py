@@ -27,10 +27,21 @@ def valid_trips(spark: SparkSession, data_dir: str, grid_id: int = 1) -> DataFra
     return validation.validate_trips(raw_trips(spark, data_dir), load_grid(spark, data_dir, grid_id))
 
 
+def zoned_valid_trips(spark: SparkSession, data_dir: str, grid_id: int = 1) -> DataFrame:
+    """Validated trips with their cell of the grid spanned by their own extent.
+
+    Minimum and maximum do not change when exact repeats are removed, so the
+    extent is taken from the filtered rows before the de-duplication shuffle.
+    """
+    box = load_grid(spark, data_dir, grid_id)
+    raw = raw_trips(spark, data_dir)
+    bounds = grid.extent(validation.valid_rows(raw, box))
+    return grid.assign_data_grid(validation.validate_trips(raw, box), bounds, bins=GRID_BINS)
+
+
 def demand_zone_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zone-hour counts of validated trips on the grid spanned by their own extent."""
-    trips = valid_trips(spark, data_dir)
-    return demand.zone_hour_counts(grid.assign_data_grid(trips, bins=GRID_BINS))
+    return demand.zone_hour_counts(zoned_valid_trips(spark, data_dir))
 
 
 def _timed_trips(spark: SparkSession, data_dir: str) -> DataFrame:

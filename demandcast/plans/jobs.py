@@ -18,7 +18,7 @@ from demandcast.plans.demand import (VALID_TRIPS_SQL, ZONE_HOUR_SQL, demand_zone
                                      valid_trips)
 from demandcast.plans.models import stored_model
 from demandcast.session import scratch_dir
-from demandcast.sources.csv_files import read_headed_csv, write_headed_csv
+from demandcast.sources.csv_files import write_headed_csv
 from demandcast.sources.tables import load_grid, read_table, table_path
 from demandcast.sources.topic import decode_messages, encode_events
 
@@ -99,6 +99,14 @@ def trip_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.run(spark, lines, scratch_dir(spark, "ingest"))
 
 
+def csv_ingest_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bad CSV export lines with file name, line number, text and reason."""
+    lines = read_table(spark, data_dir, "trip_csv_lines")
+    out = scratch_dir(spark, "ingest")
+    ingest.run(spark, lines, out)
+    return spark.read.parquet(f"{out}/quarantine")
+
+
 def zone_hour_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The zone-hour table written as headed CSV and read back by header name."""
     path = scratch_dir(spark, "zone-hour-csv")
@@ -189,3 +197,12 @@ d AS (SELECT l.file_name, l.line_number, h.names, string_split(l.txt, ',') AS f
       WHERE l.line_number > 1 AND trim(l.txt) <> '' AND NOT starts_with(l.txt, '#'))
 SELECT file_name, line_number, {", ".join(f"{v} AS {k}" for k, v in _TYPED.items())}
 FROM d WHERE len(f) = len(names)"""
+
+CSV_INGEST_QUARANTINE_SQL = """
+WITH l AS (SELECT file_name, line_number, line, regexp_replace(line, '\\r$', '') AS txt FROM trip_csv_lines),
+h AS (SELECT file_name, len(string_split(txt, ',')) AS n FROM l WHERE line_number = 1)
+SELECT l.file_name, l.line_number, l.line,
+       CASE WHEN h.n IS NULL THEN 'no_header' ELSE 'field_count' END AS reason
+FROM l LEFT JOIN h USING (file_name)
+WHERE l.line_number > 1 AND trim(l.txt) <> '' AND NOT starts_with(l.txt, '#')
+  AND (h.n IS NULL OR len(string_split(l.txt, ',')) <> h.n)"""
