@@ -1,9 +1,8 @@
 """Lag features, labels and train/test splits over the zone-hour table.
 
-Two notions of "previous hour" are offered.  By default, as the original
-pipeline does, the previous hour is the zone's previous *observed row*, which
-may lie days back in a sparse table; ``clock_features`` instead reads absent
-hours as zero pickups.  All windows are partitioned by zone: after aggregation
+Two notions of "previous hour" are offered.  By default the previous hour is
+the zone's previous *observed row*, which may lie days back in a sparse table;
+``clock_features`` instead reads absent hours as zero pickups.  All windows are partitioned by zone: after aggregation
 a zone holds at most one row per hour, so a busy zone never makes a large
 window partition.
 """

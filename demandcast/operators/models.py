@@ -37,12 +37,12 @@ ROWS_PER_PARTITION = 200_000
 
 @dataclass(frozen=True)
 class ForecasterSpec:
-    """What to fit.  Defaults follow the original pipeline: 200 boosted trees
-    of depth 6, seed 42, squared error and a learning rate of 0.3 per tree
-    (MLlib's boosting fits twice the residual, so its step size is half that).
+    """What to fit.  Defaults: 200 boosted trees of depth 6, seed 42, squared
+    error and a learning rate of 0.3 per tree (MLlib's boosting fits twice the
+    residual, so its step size is half that).
 
-    MLlib trees have no L2 penalty on leaf values, which keeps small leaves of
-    the original booster close to zero; ``min_leaf`` (rows per leaf) is the
+    MLlib trees have no L2 penalty on leaf values, which would keep the values
+    of small leaves close to zero; ``min_leaf`` (rows per leaf) is the
     regulariser used instead.
     """
 

@@ -127,3 +127,28 @@ def test_model_comparison(spark, data):
     assert rows["persistence"].asDict() | {"model": None} == \
         forecast.persistence_baseline_metrics(spark, data).first().asDict() | {"model": None}
     assert rows["gbt"].mae < rows["mean"].mae and rows["forest"].mae < rows["mean"].mae
+
+
+def test_gbt_clock_forecast_beats_the_mean(spark, data):
+    out = model_plans.gbt_clock_forecast(spark, data).collect()
+    spec = replace(GBT, basis="clock")
+    split = model_plans.split_rows_for(spark, data, spec)
+    mean_train = split.where(F.col("split") == "train").select(F.avg("target")).first()[0]
+    assert len(out) == split.where(F.col("split") == "test").count()
+    mae = sum(abs(r.target - r.predicted) for r in out) / len(out)
+    assert mae < sum(abs(r.target - mean_train) for r in out) / len(out)
+
+
+def test_walk_forward_counts(spark, small_data):
+    from support import duck
+    rows = {r.day: r for r in model_plans.walk_forward_backtest(spark, small_data).collect()}
+    con = duck(small_data)
+    want = con.execute(f"""
+        SELECT d::DATE AS day,
+               (SELECT count(*) FROM ({forecast.TRAINING_ROWS_SQL}) WHERE hour_ts < d) AS n_train,
+               (SELECT count(*) FROM ({forecast.TRAINING_ROWS_SQL}) WHERE hour_ts::DATE = d::DATE) AS n_test
+        FROM (SELECT unnest(generate_series(TIMESTAMP '2022-01-22', TIMESTAMP '2022-01-31', INTERVAL 1 DAY)) AS d)
+    """).fetchall()
+    want = {day: (n_train, n_test) for day, n_train, n_test in want if n_test > 0}
+    assert {d: (r.n_train, r.n_test) for d, r in rows.items()} == want
+    assert all(math.isfinite(r.mae) and r.rmse >= r.mae for r in rows.values())
