@@ -35,7 +35,7 @@ def run(spark: SparkSession, trips_path: str, grid_spec_path: str, out: str,
     bounds = grid.data_bounds(clean)
     bounds.write.mode("overwrite").json(f"{out}/grid_bounds")
     zoned = grid.assign_data_grid(clean, spark.read.json(f"{out}/grid_bounds"), bins=bins)
-    write_headed_csv(demand.zone_hour_counts(zoned).orderBy("zone_id", "hour_ts"), f"{out}/zone_hour")
+    write_headed_csv(demand.zone_hour_counts(zoned), f"{out}/zone_hour")
     return read_zone_hour(spark, f"{out}/zone_hour")
 
 

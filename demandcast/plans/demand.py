@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from demandcast.functions.calendar import parse_local_time
 from demandcast.operators import demand, grid, validation
+from demandcast.session import checkpoint_root
 from demandcast.sources.tables import load_grid, read_table
 
 # Default grid size of the data-driven grid (bins per axis).
@@ -40,8 +41,14 @@ def zoned_valid_trips(spark: SparkSession, data_dir: str, grid_id: int = 1) -> D
 
 
 def demand_zone_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Zone-hour counts of validated trips on the grid spanned by their own extent."""
-    return demand.zone_hour_counts(zoned_valid_trips(spark, data_dir))
+    """Zone-hour counts of validated trips on the grid spanned by their own extent.
+
+    The table is bounded by zones x hours however many trips there are, and the
+    queries built on it read it several times (extents, joins, windows), so it
+    is materialised once in the checkpoint folder and its lineage cut there.
+    """
+    checkpoint_root(spark)
+    return demand.zone_hour_counts(zoned_valid_trips(spark, data_dir)).checkpoint(eager=True)
 
 
 def _timed_trips(spark: SparkSession, data_dir: str) -> DataFrame:
