@@ -25,6 +25,8 @@ from demandcast.session import checkpoint_root, scratch_dir
 from demandcast.sources.tables import table_path
 
 KEY = ["zone_id", "hour_ts"]
+# Boosted trees on clock-hour features (absent hours read as 0 pickups).
+CLOCK_GBT = replace(GBT, basis="clock")
 
 
 def _fingerprint(spark: SparkSession, data_dir: str, spec: ForecasterSpec) -> str:
@@ -82,7 +84,7 @@ def forest_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gbt_clock_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Boosted trees on clock-hour features (absent hours as 0), hold-out forecasts."""
-    return _test_predictions(spark, data_dir, replace(GBT, basis="clock"))
+    return _test_predictions(spark, data_dir, CLOCK_GBT)
 
 
 def evaluate_saved(spark: SparkSession, model_path: str, test: DataFrame) -> DataFrame:

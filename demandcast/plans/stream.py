@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from demandcast.functions.calendar import hour_floor, instant_to_ntz
+from demandcast.operators import models
 from demandcast.sources.csv_files import read_part_files
 from demandcast.sources.tables import load_grid, read_table, table_path
 from demandcast.sources.topic import append_messages, decode, read_message_stream
@@ -134,7 +135,8 @@ def late_data_by_day(messages: DataFrame, watermark_hours: int = 1) -> DataFrame
     final_mark = ev.select(F.max("t") - delay).scalar()
     hour_ts = hour_floor(F.col("t"))
     dropped = F.coalesce(hour_ts + F.expr("INTERVAL 1 HOUR") <= F.col("watermark"), F.lit(False))
-    return (ev.join(marks, "batch_day")
+    # one row per broker day: bounded by the days the topic covers, not by events
+    return (ev.join(F.broadcast(marks), "batch_day")
             .groupBy(hour_ts.alias("hour_ts"))
             .agg(F.count_if(~dropped).alias("counted"), F.count_if(dropped).alias("dropped"))
             .withColumn("emitted", F.coalesce(
@@ -153,6 +155,18 @@ def stream_zone_features(spark: SparkSession, data_dir: str, grid_id: int = 1) -
     return _sink(spark, feats, "stream-zones")
 
 
+def stream_zone_scores(spark: SparkSession, data_dir: str, grid_id: int = 1) -> DataFrame:
+    """Per fixed-grid zone and closed stream hour: the clock-hour features and the
+    forecast of the boosted trees fitted on the batch clock features, so live
+    forecasts use the same history the model was trained on."""
+    from demandcast.plans.models import CLOCK_GBT, stored_model
+    model, _ = stored_model(spark, data_dir, CLOCK_GBT)
+    g = load_grid(spark, data_dir, grid_id)
+    feats = hourly.zone_features(good_events(message_stream(spark, data_dir)), g)
+    scored = models.predict(model, feats, "predicted_next_hour_pickups")
+    return _sink(spark, scored, "stream-zone-scores")
+
+
 def stream_sliding_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """City-wide emitted hours with clock-hour history from one sliding aggregate."""
     feats = hourly.sliding_history(good_events(message_stream(spark, data_dir)))

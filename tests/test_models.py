@@ -152,3 +152,13 @@ def test_walk_forward_counts(spark, small_data):
     want = {day: (n_train, n_test) for day, n_train, n_test in want if n_test > 0}
     assert {d: (r.n_train, r.n_test) for d, r in rows.items()} == want
     assert all(math.isfinite(r.mae) and r.rmse >= r.mae for r in rows.values())
+
+
+def test_stream_zone_scores_use_the_clock_model(spark, data):
+    from demandcast.plans import stream
+    scored = stream.stream_zone_scores(spark, data)
+    model, _ = model_plans.stored_model(spark, data, model_plans.CLOCK_GBT)
+    again = models.predict(model, scored, "again")
+    rows = again.collect()
+    assert rows and all(r.again == r.predicted_next_hour_pickups for r in rows)
+    assert scored.count() == stream.stream_zone_features(spark, data).count()
