@@ -8,8 +8,12 @@ aggregation; R-squared follows the usual convention for a constant label
 
 from __future__ import annotations
 
+import pickle
+import sys
+
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -70,10 +74,6 @@ class LinearPredictor:
 def _dumps_by_value(obj) -> bytes:
     """Pickle ``obj`` with its class definition included, so Python workers can
     load it without the defining module being installed on them."""
-    import sys
-
-    from pyspark import cloudpickle
-
     module = sys.modules.get(type(obj).__module__)
     by_value = module is not None and module.__name__ not in ("builtins", "__main__")
     if by_value:
@@ -98,7 +98,6 @@ def score_with_predictor(df: DataFrame, predictor, columns=FEATURE_COLUMNS,
 
     @F.pandas_udf("double")
     def _predict(features: pd.DataFrame) -> pd.Series:
-        import pickle
         if "model" not in loaded:
             loaded["model"] = pickle.loads(bc.value)
         matrix = features.astype("float64").fillna(0.0).to_numpy()

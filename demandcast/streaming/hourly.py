@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demandcast.functions.calendar import batch_weekday, stream_weekday
-from demandcast.functions.geo import zone_key
 from demandcast.operators.grid import assign_fixed_grid
+from demandcast.operators.models import predict
 from demandcast.operators.scoring import linear_prediction
 from demandcast.sources.tables import Grid
 from demandcast.streaming.events import HOUR, window_start_ntz
@@ -36,10 +36,12 @@ def dedup_hourly_counts(messages_with_events: DataFrame, watermark: str = WATERM
     """Hourly counts where byte-identical message bodies count once.
 
     Bodies are keyed by their SHA-256 digest together with the event time, so
-    the de-duplication state holds 32 bytes per body and is evicted by the
-    same watermark as the counts.
+    neither the shuffle nor the de-duplication state carries the bodies (which
+    may hold kilobytes of device notes), and state is evicted by the same
+    watermark as the counts.
     """
-    keyed = (messages_with_events.withColumn("body_key", F.sha2(F.col("msg_value"), 256))
+    keyed = (messages_with_events
+             .select(F.sha2(F.col("msg_value"), 256).alias("body_key"), "event_time")
              .withWatermark("event_time", watermark)
              .dropDuplicates(["body_key", "event_time"]))
     return (keyed.groupBy(F.window("event_time", HOUR).alias("window"))
@@ -115,9 +117,4 @@ def score_fixed(features: DataFrame) -> DataFrame:
 
 def score_model(features: DataFrame, model) -> DataFrame:
     """Add a fitted forecaster's forecast (nulls read as 0), columns in sink order."""
-    from demandcast.operators.models import predict
     return predict(model, features, "predicted_next_hour_pickups").select(*STREAM_COLUMNS)
-
-
-__all__ = ["hourly_counts", "dedup_hourly_counts", "sliding_history", "zone_features",
-           "stream_features", "score_fixed", "score_model", "zone_key"]
