@@ -8,8 +8,9 @@ before any message of a later one, so a watermarked consumer sees time move
 forward instead of dropping most events as late.  Within a slice the write is
 parallel.
 
-Without brokers the topic is a folder: each slice is appended as new Parquet
-message files, which the streaming job reads with the file source.  The input
+Without brokers the topic is a folder of text files: each slice is appended
+as new files with one JSON event per line, which the streaming job reads with
+the file source (``--source-format text``).  The input
 is staged once, partitioned by slice, so each slice's send reads only its own
 files.
 """
@@ -19,9 +20,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandcast.functions.calendar import hour_floor, ntz_epoch_seconds, ntz_to_instant
+from demandcast.functions.calendar import hour_floor, ntz_epoch_seconds
 from demandcast.jobs.common import parser, session
-from demandcast.sources.topic import append_messages, event_json, publish_to_kafka
+from demandcast.sources.topic import event_json, publish_to_kafka
 
 
 def with_slices(trips: DataFrame, slice_hours: int = 1) -> DataFrame:
@@ -31,15 +32,9 @@ def with_slices(trips: DataFrame, slice_hours: int = 1) -> DataFrame:
     return trips.withColumn("slice", F.floor((hour_no - first) / slice_hours).cast("bigint"))
 
 
-def messages_of(events: DataFrame, topic: str) -> DataFrame:
-    """Topic message rows (key null, value the event JSON bytes) of event rows."""
-    return events.select(
-        F.lit(None).cast("binary").alias("msg_key"),
-        F.encode(event_json(), "UTF-8").alias("msg_value"),
-        F.lit(topic).alias("topic"), F.lit(0).alias("topic_partition"),
-        F.lit(None).cast("bigint").alias("msg_offset"),
-        F.current_timestamp().alias("broker_time"), F.lit(0).alias("broker_time_type"),
-        ntz_to_instant(F.col("pickup_datetime")).alias("_event_time"))
+def values_of(events: DataFrame) -> DataFrame:
+    """The message value (event JSON text) of each event row; messages are unkeyed."""
+    return events.select(event_json().alias("value"))
 
 
 def run(spark: SparkSession, trips: DataFrame, staging: str, *, topic: str = "pickups",
@@ -54,10 +49,10 @@ def run(spark: SparkSession, trips: DataFrame, staging: str, *, topic: str = "pi
     for s in slices:
         part = events.where(F.col("slice") == s)
         if brokers:
-            publish_to_kafka(messages_of(part, topic).select(F.col("msg_value").alias("value")),
+            publish_to_kafka(values_of(part).select(F.encode("value", "UTF-8").alias("value")),
                              brokers, topic)
         else:
-            append_messages(messages_of(part, topic).drop("_event_time"), topic_dir)
+            values_of(part).write.mode("append").text(topic_dir)
     return slices
 
 

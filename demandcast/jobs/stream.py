@@ -31,11 +31,11 @@ def scored_hours(messages: DataFrame, model) -> DataFrame:
 
 
 def run(spark: SparkSession, out: str, model_path: str, *, source: str | None = None,
-        brokers: str | None = None, topic: str | None = None, timeout_s: float = 60.0,
-        drain: bool = True) -> DataFrame:
+        source_format: str = "parquet", brokers: str | None = None, topic: str | None = None,
+        timeout_s: float = 60.0, drain: bool = True) -> DataFrame:
     """Run the stream once and return every row written to ``out`` so far."""
     model, _ = models.load(model_path)
-    messages = read_message_stream(spark, source, brokers=brokers, topic=topic)
+    messages = read_message_stream(spark, source, brokers=brokers, topic=topic, fmt=source_format)
     run_stream(scored_hours(messages, model), out, f"{out}/_chk", fmt="csv",
                drain=drain, timeout_s=timeout_s)
     return read_part_files(spark, out, STREAM_SCHEMA)
@@ -46,14 +46,16 @@ def main(argv=None) -> None:
     p.add_argument("--brokers", default=None)
     p.add_argument("--topic", default=None)
     p.add_argument("--source", default=None, help="folder topic or message table when no brokers are given")
+    p.add_argument("--source-format", choices=["parquet", "text"], default="parquet",
+                   help="text for a folder topic written by the publishing job")
     p.add_argument("--model", required=True)
     p.add_argument("--out", required=True)
     p.add_argument("--timeout", type=float, default=60.0, help="seconds before the query is stopped")
     p.add_argument("--drain", action="store_true", help="stop once the available input is processed")
     a = p.parse_args(argv)
     spark = session(a, "stream-scoring")
-    rows = run(spark, a.out, a.model, source=a.source, brokers=a.brokers, topic=a.topic,
-               timeout_s=a.timeout, drain=a.drain)
+    rows = run(spark, a.out, a.model, source=a.source, source_format=a.source_format,
+               brokers=a.brokers, topic=a.topic, timeout_s=a.timeout, drain=a.drain)
     print(f"{rows.count()} scored hours in {a.out}")
 
 

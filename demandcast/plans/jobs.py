@@ -20,7 +20,7 @@ from demandcast.plans.models import stored_model
 from demandcast.session import scratch_dir
 from demandcast.sources.csv_files import write_headed_csv
 from demandcast.sources.tables import load_grid, read_table, table_path
-from demandcast.sources.topic import decode_messages, encode_events
+from demandcast.sources.topic import decode_messages, encode_events, text_messages
 
 # Received-at time separating the base load from the late batch in the merge demo.
 LATE_CUTOFF = dt.datetime(2022, 2, 1)
@@ -82,8 +82,8 @@ def event_publishing_job(spark: SparkSession, data_dir: str) -> DataFrame:
     work = scratch_dir(spark, "publish")
     trips = valid_trips(spark, data_dir)
     publish.run(spark, trips, f"{work}/staging", topic_dir=f"{work}/topic")
-    sent = spark.read.parquet(f"{work}/topic")
-    decoded = decode_messages(sent.withColumn("topic_partition", F.lit(0)))
+    sent = text_messages(spark.read.text(f"{work}/topic"))
+    decoded = decode_messages(sent)
     staged = spark.read.parquet(f"{work}/staging")
     # the slice of a message is recomputed from its decoded time, as a consumer would
     first_hour = staged.where(F.col("slice") == 0).select(F.min("pickup_datetime")).scalar()

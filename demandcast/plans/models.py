@@ -16,15 +16,20 @@ from dataclasses import asdict, replace
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from demandcast.operators import features, grid, models, scoring
 from demandcast.operators.models import FOREST, GBT, ForecasterSpec
 from demandcast.plans import forecast
 from demandcast.plans.demand import demand_zone_hours, valid_trips
 from demandcast.session import checkpoint_root, scratch_dir
+from demandcast.sources.csv_files import read_headed_csv, write_headed_csv
 from demandcast.sources.tables import table_path
 
 KEY = ["zone_id", "hour_ts"]
+IMPORTANCE_SCHEMA = T.StructType([T.StructField("feature", T.StringType()),
+                                  T.StructField("importance", T.DoubleType()),
+                                  T.StructField("rank", T.IntegerType())])
 # Boosted trees on clock-hour features (absent hours read as 0 pickups).
 CLOCK_GBT = replace(GBT, basis="clock")
 
@@ -102,9 +107,12 @@ def holdout_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The boosted trees' importance of each feature, normalised and ranked."""
+    """The boosted trees' importance of each feature, normalised and ranked,
+    written as a headed CSV table and read back."""
     model, _ = stored_model(spark, data_dir, GBT)
-    return models.importance_frame(spark, model)
+    path = scratch_dir(spark, "importance")
+    write_headed_csv(models.importance_frame(spark, model), path)
+    return read_headed_csv(spark, path, IMPORTANCE_SCHEMA)
 
 
 def model_persistence(spark: SparkSession, data_dir: str) -> DataFrame:

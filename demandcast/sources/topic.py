@@ -106,20 +106,25 @@ def _is_single_file(spark: SparkSession, path: str) -> bool:
 
 
 def read_message_stream(spark: SparkSession, path: str | None = None, *, brokers: str | None = None,
-                        topic: str | None = None,
+                        topic: str | None = None, fmt: str = "parquet",
                         max_files_per_trigger: int | None = None) -> DataFrame:
-    """A streaming DataFrame of messages from Kafka or from Parquet message files.
+    """A streaming DataFrame of messages from Kafka or from message files.
 
     With ``brokers`` the topic is read from its earliest offsets.  Otherwise
-    ``path`` is a folder that message files are appended to, or a single
-    Parquet file holding a topic's messages; a single file is streamed from its
-    folder with a file-name filter, since the file source watches folders.
+    ``path`` is a folder that message files are appended to: Parquet files in
+    the message layout, or (``fmt="text"``) text files with one message value
+    per line, as the publishing job writes them.  A single Parquet file holding
+    a topic's messages is streamed from its folder with a file-name filter,
+    since the file source watches folders.
     """
     if brokers:
         reader = spark.readStream.format("kafka")
         for k, v in kafka_options(brokers, topic).items():
             reader = reader.option(k, v)
         return from_kafka_columns(reader.load())
+    if fmt == "text":
+        lines = spark.readStream.option("recursiveFileLookup", "true").text(path)
+        return text_messages(lines, topic or "")
     reader = spark.readStream.schema(MESSAGE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
@@ -132,6 +137,15 @@ def read_message_stream(spark: SparkSession, path: str | None = None, *, brokers
     return reader.parquet(path).select(*[f.name for f in MESSAGE_SCHEMA.fields])
 
 
+def text_messages(lines: DataFrame, topic: str = "") -> DataFrame:
+    """Message rows of text lines (one message value per line) in the message layout."""
+    return lines.select(F.lit(None).cast("binary").alias("msg_key"),
+                        F.encode("value", "UTF-8").alias("msg_value"), F.lit(topic).alias("topic"),
+                        F.lit(0).alias("topic_partition"), F.lit(None).cast("bigint").alias("msg_offset"),
+                        F.lit(None).cast("timestamp").alias("broker_time"),
+                        F.lit(None).cast("int").alias("broker_time_type"))
+
+
 def append_messages(messages: DataFrame, folder: str) -> None:
     """Append a batch of messages to a file topic folder as new Parquet files."""
     messages.select(*[F.col(f.name).cast(f.dataType) for f in MESSAGE_SCHEMA.fields]) \

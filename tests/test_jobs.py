@@ -46,7 +46,7 @@ def test_publish_sends_slices_in_order(spark, tmp_path):
     trips = demand.valid_trips(spark, data)
     sent = publish.run(spark, trips, str(tmp_path / "staging"), topic_dir=str(tmp_path / "topic"))
     assert sent == sorted(sent) and sent[0] == 0
-    assert spark.read.parquet(str(tmp_path / "topic")).count() == trips.count()
+    assert spark.read.text(str(tmp_path / "topic")).count() == trips.count()
 
 
 def test_ingest_quarantines_bad_lines(spark, tmp_path):
@@ -65,3 +65,26 @@ def test_ingest_quarantines_bad_lines(spark, tmp_path):
     assert typed[0].pickup_datetime == typed[1].pickup_datetime
     bad = spark.read.parquet(str(tmp_path / "quarantine")).collect()
     assert [(r.line_number, r.reason) for r in bad] == [(3, "field_count")]
+
+
+def test_stream_reads_the_published_text_topic(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from demandcast.functions.calendar import hour_floor
+    from demandcast.sources.topic import read_message_stream
+    from demandcast.streaming import hourly
+    from demandcast.streaming.events import good_events
+    from demandcast.streaming.runner import run_stream
+
+    data = sf_dir("0.001")
+    trips = demand.valid_trips(spark, data)
+    topic, out = str(tmp_path / "topic"), str(tmp_path / "out")
+    publish.run(spark, trips, str(tmp_path / "staging"), topic_dir=topic)
+    counts = hourly.hourly_counts(good_events(read_message_stream(spark, topic, fmt="text")))
+    run_stream(counts, out, f"{out}/_chk")
+    got = {r.hour_ts: r.pickups for r in spark.read.parquet(out).collect()}
+    last = trips.select(F.max("pickup_datetime")).first()[0]
+    want = {r.hour_ts: r.n for r in trips.groupBy(hour_floor("pickup_datetime").alias("hour_ts"))
+            .agg(F.count(F.lit(1)).alias("n")).collect()}
+    closed = {h: n for h, n in want.items() if h.timestamp() + 3600 <= last.timestamp() - 3600}
+    assert got == closed
