@@ -42,7 +42,7 @@ def run(spark: SparkSession, trips: DataFrame, staging: str, *, topic: str = "pi
     """Publish ``trips`` slice by slice; returns the slice numbers in sending order."""
     staged = with_slices(trips.select("pickup_datetime", "pickup_latitude", "pickup_longitude"),
                          slice_hours)
-    staged.write.mode("overwrite").partitionBy("slice").parquet(staging)
+    staged.write.mode("errorifexists").partitionBy("slice").parquet(staging)
     events = spark.read.parquet(staging)
     # one row per slice: bounded by the covered time span, not by the number of trips
     slices = sorted(r[0] for r in events.select("slice").distinct().collect())
@@ -62,7 +62,7 @@ def main(argv=None) -> None:
     p.add_argument("--topic", default="pickups")
     p.add_argument("--brokers", default=None, help="Kafka bootstrap servers; a folder topic if omitted")
     p.add_argument("--topic-dir", default=None, help="folder topic used when no brokers are given")
-    p.add_argument("--staging", required=True, help="folder for the slice-partitioned staging copy")
+    p.add_argument("--staging", required=True, help="new folder for the slice-partitioned staging copy")
     p.add_argument("--slice-hours", type=int, default=1)
     a = p.parse_args(argv)
     if not a.brokers and not a.topic_dir:

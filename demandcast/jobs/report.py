@@ -31,7 +31,7 @@ def actual_vs_predicted(predictions: DataFrame) -> DataFrame:
 
 
 def run(spark: SparkSession, zone_hour_path: str, predictions_path: str, stream_path: str,
-        model_path: str, out: str) -> DataFrame:
+        model_path: str, out: str, overwrite: bool = False) -> DataFrame:
     """Write the four report tables and return them as one long table with a
     ``section`` column."""
     sections = {
@@ -45,7 +45,7 @@ def run(spark: SparkSession, zone_hour_path: str, predictions_path: str, stream_
     empty = spark.createDataFrame([], REPORT_SCHEMA)
     out_df = empty
     for name, df in sections.items():
-        write_headed_csv(df, f"{out}/{name}")
+        write_headed_csv(df, f"{out}/{name}", overwrite)
         long = empty.unionByName(df.withColumn("section", F.lit(name)), allowMissingColumns=True)
         out_df = out_df.unionByName(long)
     return out_df
@@ -58,9 +58,11 @@ def main(argv=None) -> None:
     p.add_argument("--stream-out", required=True)
     p.add_argument("--model", required=True)
     p.add_argument("--out", required=True)
+    p.add_argument("--overwrite", action="store_true", help="replace existing outputs")
     a = p.parse_args(argv)
     spark = session(a, "demand-report")
-    run(spark, a.zone_hour, a.predictions, a.stream_out, a.model, a.out).groupBy("section").count().show()
+    run(spark, a.zone_hour, a.predictions, a.stream_out, a.model, a.out, a.overwrite) \
+        .groupBy("section").count().show()
 
 
 if __name__ == "__main__":

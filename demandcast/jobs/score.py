@@ -28,10 +28,12 @@ def score(zone_hour: DataFrame, model) -> DataFrame:
     return models.predict(model, features.lag_features(zone_hour), "predicted_next_hour_pickups")
 
 
-def run(spark: SparkSession, zone_hour_path: str, model_path: str, out: str) -> DataFrame:
-    """Run the job and return the predictions table as written."""
+def run(spark: SparkSession, zone_hour_path: str, model_path: str, out: str,
+        overwrite: bool = False) -> DataFrame:
+    """Run the job and return the predictions table as written (an existing
+    ``out`` is replaced only with ``overwrite``)."""
     model, _ = models.load(model_path)
-    write_headed_csv(score(read_zone_hour(spark, zone_hour_path), model), out)
+    write_headed_csv(score(read_zone_hour(spark, zone_hour_path), model), out, overwrite)
     return read_headed_csv(spark, out, PREDICTIONS_SCHEMA)
 
 
@@ -40,9 +42,10 @@ def main(argv=None) -> None:
     p.add_argument("--zone-hour", required=True)
     p.add_argument("--model", required=True, help="folder written by the training job")
     p.add_argument("--out", required=True, help="headed CSV folder for the predictions")
+    p.add_argument("--overwrite", action="store_true", help="replace an existing output")
     a = p.parse_args(argv)
     spark = session(a, "batch-scoring")
-    print(f"wrote {run(spark, a.zone_hour, a.model, a.out).count()} predictions to {a.out}")
+    print(f"wrote {run(spark, a.zone_hour, a.model, a.out, a.overwrite).count()} predictions to {a.out}")
 
 
 if __name__ == "__main__":

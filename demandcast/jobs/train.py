@@ -25,8 +25,9 @@ METRICS_SCHEMA = "model string, n_train bigint, n_test bigint, mae double, rmse
 
 def run(spark: SparkSession, zone_hour_path: str, out: str, algorithm: str = "gbt",
         fallback: bool = False, trees: int | None = None,
-        grid_bounds_path: str | None = None) -> DataFrame:
-    """Run the job and return its one-row metrics table as written."""
+        grid_bounds_path: str | None = None, overwrite: bool = False) -> DataFrame:
+    """Run the job and return its one-row metrics table as written.  Existing
+    outputs are replaced only with ``overwrite``."""
     spec = GBT if algorithm == "gbt" else FOREST
     if trees:
         spec = replace(spec, trees=trees)
@@ -36,18 +37,18 @@ def run(spark: SparkSession, zone_hour_path: str, out: str, algorithm: str = "gb
         train, test = rows.where(F.col("split") == "train"), rows.where(F.col("split") == "test")
         model, used = models.fit_with_fallback(train, spec, FOREST if fallback else None)
         bounds = spark.read.json(grid_bounds_path).first().asDict() if grid_bounds_path else None
-        models.save(model, f"{out}/model", used, grid_bounds=bounds)
+        models.save(model, f"{out}/model", used, grid_bounds=bounds, overwrite=overwrite)
         reloaded, _ = models.load(f"{out}/model")
         scored = models.predict(reloaded, test, "prediction").persist()
         write_headed_csv(scored.select("zone_id", "hour_ts", F.col("target").alias("actual"),
                                        F.col("prediction").alias("predicted")),
-                         f"{out}/pred_vs_actual")
-        write_headed_csv(models.importance_frame(spark, reloaded), f"{out}/feature_importance")
+                         f"{out}/pred_vs_actual", overwrite)
+        write_headed_csv(models.importance_frame(spark, reloaded), f"{out}/feature_importance", overwrite)
         counts = rows.groupBy().agg(F.count_if(F.col("split") == "train").alias("n_train"),
                                     F.count_if(F.col("split") == "test").alias("n_test"))
         metrics = (scoring.regression_metrics(scored).crossJoin(counts)
                    .select(F.lit(used.kind).alias("model"), "n_train", "n_test", "mae", "rmse", "r2"))
-        write_headed_csv(metrics, f"{out}/metrics")
+        write_headed_csv(metrics, f"{out}/metrics", overwrite)
         scored.unpersist()
     finally:
         rows.unpersist()
@@ -63,9 +64,11 @@ def main(argv=None) -> None:
                    help="fit a random forest if boosted trees fail (the cause is logged)")
     p.add_argument("--trees", type=int, default=None)
     p.add_argument("--grid-bounds", default=None, help="grid bounds written by the aggregation job")
+    p.add_argument("--overwrite", action="store_true", help="replace existing outputs")
     a = p.parse_args(argv)
     spark = session(a, "forecast-training")
-    for row in run(spark, a.zone_hour, a.out, a.algorithm, a.fallback, a.trees, a.grid_bounds).collect():
+    for row in run(spark, a.zone_hour, a.out, a.algorithm, a.fallback, a.trees, a.grid_bounds,
+                   a.overwrite).collect():
         print(row.asDict())
 
 

@@ -138,15 +138,19 @@ def importance_frame(spark: SparkSession, model: PipelineModel) -> DataFrame:
 # --- persistence ------------------------------------------------------------------
 
 def save(model: PipelineModel, path: str, spec: ForecasterSpec, *,
-         grid_bounds: dict | None = None) -> None:
-    """Save the model under ``path/model`` and its metadata under ``path/meta``,
-    replacing what is there."""
+         grid_bounds: dict | None = None, overwrite: bool = False) -> None:
+    """Save the model under ``path/model`` and its metadata under ``path/meta``.
+    What is there is replaced only with ``overwrite``; otherwise an existing
+    path is an error."""
     spark = SparkSession.getActiveSession()
-    model.write().overwrite().save(f"{path}/model")
+    writer = model.write()
+    if overwrite:
+        writer = writer.overwrite()
+    writer.save(f"{path}/model")
     meta = {"spec": asdict(spec), "features": FEATURE_COLUMNS, "null_as": 0.0,
             "grid_bounds": grid_bounds}
     spark.createDataFrame([(json.dumps(meta),)], "meta string") \
-        .write.mode("overwrite").text(f"{path}/meta")
+        .write.mode("overwrite" if overwrite else "errorifexists").text(f"{path}/meta")
 
 
 def load(path: str) -> tuple[PipelineModel, dict]:

@@ -49,7 +49,8 @@ def batch_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecasts for every zone-hour row from the saved boosted-tree model."""
     _, agg = _aggregated(spark, data_dir)
     _, model_path = stored_model(spark, data_dir)
-    return score.run(spark, f"{agg}/zone_hour", model_path, scratch_dir(spark, "predictions"))
+    return score.run(spark, f"{agg}/zone_hour", model_path, scratch_dir(spark, "predictions"),
+                     overwrite=True)
 
 
 def stream_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +65,7 @@ def demand_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     _, agg = _aggregated(spark, data_dir)
     _, model_path = stored_model(spark, data_dir)
     predictions = scratch_dir(spark, "predictions")
-    score.run(spark, f"{agg}/zone_hour", model_path, predictions)
+    score.run(spark, f"{agg}/zone_hour", model_path, predictions, overwrite=True)
     stream_out = scratch_dir(spark, "stream-job")
     stream.run(spark, stream_out, model_path, source=table_path(data_dir, "pickup_messages"))
     return report.run(spark, f"{agg}/zone_hour", predictions, stream_out, model_path,
@@ -110,7 +111,7 @@ def csv_ingest_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def zone_hour_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The zone-hour table written as headed CSV and read back by header name."""
     path = scratch_dir(spark, "zone-hour-csv")
-    write_headed_csv(demand_zone_hours(spark, data_dir), path)
+    write_headed_csv(demand_zone_hours(spark, data_dir), path, overwrite=True)
     return aggregate.read_zone_hour(spark, path)
 
 

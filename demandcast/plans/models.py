@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import json
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, replace
 
@@ -67,7 +68,12 @@ def stored_model(spark: SparkSession, data_dir: str,
         return models.load(path)[0], path
     train = split_rows_for(spark, data_dir, spec).where(F.col("split") == "train")
     model = models.fit(train, spec)
-    models.save(model, path, spec, grid_bounds=grid_bounds_record(spark, data_dir))
+    try:
+        models.save(model, path, spec, grid_bounds=grid_bounds_record(spark, data_dir))
+    except Exception:
+        # an unfinished save of another run is left alone; this fit goes beside it
+        path = f"{path}-{uuid.uuid4().hex[:8]}"
+        models.save(model, path, spec, grid_bounds=grid_bounds_record(spark, data_dir))
     return model, path
 
 
@@ -111,17 +117,17 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     written as a headed CSV table and read back."""
     model, _ = stored_model(spark, data_dir, GBT)
     path = scratch_dir(spark, "importance")
-    write_headed_csv(models.importance_frame(spark, model), path)
+    write_headed_csv(models.importance_frame(spark, model), path, overwrite=True)
     return read_headed_csv(spark, path, IMPORTANCE_SCHEMA)
 
 
 def model_persistence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predictions of the fitted model before saving and after loading it back."""
     model, _ = stored_model(spark, data_dir, GBT)
-    path = scratch_dir(spark, "model-copy")
-    models.save(model, path, GBT, grid_bounds=grid_bounds_record(spark, data_dir))
-    # saving again replaces the first copy in place
+    path = f"{scratch_dir(spark, 'model-copy')}/forecaster"
     models.save(model, path, GBT, grid_bounds=grid_bounds_record(spark, data_dir))
+    # saving again replaces the copy this query just made
+    models.save(model, path, GBT, grid_bounds=grid_bounds_record(spark, data_dir), overwrite=True)
     reloaded, _ = models.load(path)
     test = forecast.test_rows(spark, data_dir)
     before = models.predict(model, test, "predicted_before")

@@ -15,9 +15,15 @@ from pyspark.sql import types as T
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 
-def write_headed_csv(df: DataFrame, path: str) -> None:
-    """Write a headed CSV folder, replacing what is there; times as yyyy-MM-dd HH:mm:ss."""
-    (df.write.mode("overwrite").option("header", True)
+def write_mode(overwrite: bool) -> str:
+    """Save mode for an output path: replace it only when asked, else refuse to touch it."""
+    return "overwrite" if overwrite else "errorifexists"
+
+
+def write_headed_csv(df: DataFrame, path: str, overwrite: bool = False) -> None:
+    """Write a headed CSV folder; times as yyyy-MM-dd HH:mm:ss.  With ``overwrite``
+    what is at ``path`` is replaced, otherwise an existing path is an error."""
+    (df.write.mode(write_mode(overwrite)).option("header", True)
      .option("timestampNTZFormat", TIME_FORMAT).option("timestampFormat", TIME_FORMAT)
      .csv(path))
 

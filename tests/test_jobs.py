@@ -88,3 +88,14 @@ def test_stream_reads_the_published_text_topic(spark, tmp_path):
             .agg(F.count(F.lit(1)).alias("n")).collect()}
     closed = {h: n for h, n in want.items() if h.timestamp() + 3600 <= last.timestamp() - 3600}
     assert got == closed
+
+
+def test_jobs_replace_outputs_only_when_asked(spark, tmp_path):
+    import pytest
+
+    data = sf_dir("0.001")
+    args = (f"{data}/trips.parquet", f"{data}/grid_spec.parquet", str(tmp_path / "agg"))
+    first = aggregate.run(spark, *args).count()
+    with pytest.raises(Exception):
+        aggregate.run(spark, *args)
+    assert aggregate.run(spark, *args, overwrite=True).count() == first
