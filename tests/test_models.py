@@ -56,7 +56,9 @@ def test_save_and_load_predict_the_same(planted, tmp_path):
     model = models.fit(planted, SMALL)
     path = str(tmp_path / "m")
     models.save(model, path, SMALL, grid_bounds={"lat_min": 1.0})
-    models.save(model, path, SMALL, grid_bounds={"lat_min": 1.0})
+    with pytest.raises(Exception):
+        models.save(model, path, SMALL, grid_bounds={"lat_min": 1.0})
+    models.save(model, path, SMALL, grid_bounds={"lat_min": 1.0}, overwrite=True)
     loaded, meta = models.load(path)
     assert meta["spec"]["kind"] == "gbt" and meta["grid_bounds"] == {"lat_min": 1.0}
     a = models.predict(model, planted, "p")
