@@ -33,6 +33,13 @@ def test_job_chain(spark, tmp_path):
     stream.main(["--source", f"{data}/pickup_messages.parquet", "--model", f"{out}/model/model",
                  "--out", f"{out}/stream", "--drain"])
     assert os.path.isdir(f"{out}/stream/_chk")
+    first = stream.run(spark, f"{out}/stream", f"{out}/model/model",
+                       source=f"{data}/pickup_messages.parquet").count()
+    # a second run resumes from the checkpoint: nothing new to emit, nothing repeated
+    again = stream.run(spark, f"{out}/stream", f"{out}/model/model",
+                       source=f"{data}/pickup_messages.parquet")
+    assert first > 0 and again.count() == first
+    assert again.select("hour_ts").distinct().count() == first
 
     report.main(["--zone-hour", f"{out}/agg/zone_hour", "--predictions", f"{out}/predictions",
                  "--stream-out", f"{out}/stream", "--model", f"{out}/model/model", "--out", f"{out}/report"])
