@@ -106,3 +106,19 @@ def test_jobs_replace_outputs_only_when_asked(spark, tmp_path):
     with pytest.raises(Exception):
         aggregate.run(spark, *args)
     assert aggregate.run(spark, *args, overwrite=True).count() == first
+
+
+def test_ingest_ignores_column_order(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from demandcast.sources.tables import read_table
+
+    lines = read_table(spark, sf_dir("0.001"), "trip_csv_lines")
+    text = F.regexp_replace("line", "\r$", "")
+    keep = F.col("line").startswith("#") | (F.trim(text) == "")
+    reversed_lines = lines.withColumn(
+        "line", F.when(keep, F.col("line")).otherwise(F.array_join(F.reverse(F.split(text, ",", -1)), ",")))
+    a = ingest.run(spark, lines, str(tmp_path / "a"))
+    b = ingest.run(spark, reversed_lines, str(tmp_path / "b"))
+    assert a.count() == b.count() > 0
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
