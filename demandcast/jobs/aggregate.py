@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from demandcast.jobs.common import parser, session
+from demandcast.jobs.common import parser, run_cli, session
 from demandcast.operators import demand, grid, validation
 from demandcast.sources.csv_files import read_headed_csv, write_headed_csv, write_mode
 from demandcast.sources.tables import load_grid_at
@@ -55,8 +55,11 @@ def main(argv=None) -> None:
     p.add_argument("--overwrite", action="store_true", help="replace existing outputs")
     a = p.parse_args(argv)
     spark = session(a, "demand-aggregation")
-    zone_hour = run(spark, a.trips, a.grid_spec, a.out, a.grid_id, a.bins, a.overwrite)
-    print(f"wrote {zone_hour.count()} zone-hour rows to {a.out}/zone_hour")
+
+    def body():
+        zone_hour = run(spark, a.trips, a.grid_spec, a.out, a.grid_id, a.bins, a.overwrite)
+        print(f"wrote {zone_hour.count()} zone-hour rows to {a.out}/zone_hour")
+    run_cli(body)
 
 
 if __name__ == "__main__":

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandcast.jobs.aggregate import read_zone_hour
-from demandcast.jobs.common import parser, session
+from demandcast.jobs.common import parser, run_cli, session
 from demandcast.jobs.score import PREDICTIONS_SCHEMA
 from demandcast.jobs.stream import STREAM_SCHEMA
 from demandcast.operators import demand, models
@@ -61,8 +61,8 @@ def main(argv=None) -> None:
     p.add_argument("--overwrite", action="store_true", help="replace existing outputs")
     a = p.parse_args(argv)
     spark = session(a, "demand-report")
-    run(spark, a.zone_hour, a.predictions, a.stream_out, a.model, a.out, a.overwrite) \
-        .groupBy("section").count().show()
+    run_cli(lambda: run(spark, a.zone_hour, a.predictions, a.stream_out, a.model, a.out, a.overwrite)
+            .groupBy("section").count().show())
 
 
 if __name__ == "__main__":

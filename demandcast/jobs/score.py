@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from demandcast.jobs.aggregate import read_zone_hour
-from demandcast.jobs.common import parser, session
+from demandcast.jobs.common import parser, run_cli, session
 from demandcast.operators import features, models
 from demandcast.sources.csv_files import read_headed_csv, write_headed_csv
 
@@ -45,7 +45,8 @@ def main(argv=None) -> None:
     p.add_argument("--overwrite", action="store_true", help="replace an existing output")
     a = p.parse_args(argv)
     spark = session(a, "batch-scoring")
-    print(f"wrote {run(spark, a.zone_hour, a.model, a.out, a.overwrite).count()} predictions to {a.out}")
+    run_cli(lambda: print(f"wrote {run(spark, a.zone_hour, a.model, a.out, a.overwrite).count()} "
+                          f"predictions to {a.out}"))
 
 
 if __name__ == "__main__":

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandcast.jobs.aggregate import read_zone_hour
-from demandcast.jobs.common import parser, session
+from demandcast.jobs.common import parser, run_cli, session
 from demandcast.operators import features, models, scoring
 from demandcast.operators.models import FOREST, GBT
 from demandcast.sources.csv_files import read_headed_csv, write_headed_csv
@@ -67,9 +67,11 @@ def main(argv=None) -> None:
     p.add_argument("--overwrite", action="store_true", help="replace existing outputs")
     a = p.parse_args(argv)
     spark = session(a, "forecast-training")
-    for row in run(spark, a.zone_hour, a.out, a.algorithm, a.fallback, a.trees, a.grid_bounds,
-                   a.overwrite).collect():
-        print(row.asDict())
+    def body():
+        for row in run(spark, a.zone_hour, a.out, a.algorithm, a.fallback, a.trees, a.grid_bounds,
+                       a.overwrite).collect():
+            print(row.asDict())
+    run_cli(body)
 
 
 if __name__ == "__main__":
