@@ -134,6 +134,15 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, cap: int =
                                       (F.col("copies") * F.col("size")).alias("taken"), "source", "copies", "key_")
 
 
+def mixed_rows(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, cap: int = CAP) -> DataFrame:
+    """``docs`` (doc_id, source, text and any other columns) with each row as often as the mix takes it."""
+    # Equal rows share a key: together they are taken as often as their copies say.
+    copies = mix_sources(docs, weights, cap).groupBy(F.col("key_").alias("k_")).agg(F.sum("copies").alias("copies_"))
+    rows = (docs.select(F.struct("*").alias("row_"), row_key("doc_id", "source", "text").alias("k_"))
+            .dropDuplicates(["k_"]).join(copies.where("copies_ > 0"), "k_"))
+    return rows.select("row_", F.explode(F.sequence(F.lit(1).cast("long"), "copies_"))).select("row_.*")
+
+
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document go into a mix that weighs the sources 5, 2 and 1 in turn."""
     return mix_sources(read_table(spark, data_dir, "documents")).drop("key_")

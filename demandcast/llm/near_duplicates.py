@@ -248,7 +248,8 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80,
     its own included) and kept (doc_id = component_id), one row per row of ``docs``.
     A-Z count as lower case. A text shorter than a shingle is one shingle; an empty
     or null text has none and is linked with nothing. Rows with a null doc_id link
-    like others but never name a group unless all its ids are null.
+    like others but never name a group unless all its ids are null. Two more columns,
+    key_ and group_, name the row and its group by their content.
     """
     summary = saved(shingle_summaries(docs, size), "shingles")
     sets = saved(summary.where("set_id is not null").groupBy("set_id").agg(
@@ -271,15 +272,29 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80,
     parts = saved(connected_components(confirmed_links(members, percent, block_shingles)), "parts")
     least = parts.join(sets.select(F.col("set_id").alias("node"), "least"), "node")
     named = least.join(least.groupBy("label").agg(F.min("least").alias("component")), "label").select(
-        F.col("node").alias("set_id"), "component")
+        F.col("node").alias("set_id"), "label", "component")
     names = sets.select("set_id", "least").join(named, "set_id", "left").select(
-        "set_id", F.coalesce("component", "least").alias("component_id"))
-    grouped = summary.select("doc_id", "n_shingles", "set_id").join(names, "set_id", "left")
+        "set_id", F.coalesce("label", "set_id").alias("group_"), F.coalesce("component", "least").alias("component_id"))
+    grouped = summary.select("key_", "doc_id", "n_shingles", "set_id").join(names, "set_id", "left")
     component = F.when(F.col("set_id").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
     return grouped.select("doc_id", "n_shingles", component.alias("component_id"),
-                          F.col("doc_id").eqNullSafe(component).alias("kept"))
+                          F.col("doc_id").eqNullSafe(component).alias("kept"), "key_", "group_")
+
+
+def one_of_each_group(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` (doc_id, text and any other columns) with one row left of each group of near-duplicates.
+
+    The row with the smallest doc_id stays. Texts without words are no duplicates of
+    each other, but of equal rows one stays.
+    """
+    groups = near_duplicate_groups(docs, size, percent)
+    first = F.min(F.struct(F.isnull("doc_id"), F.col("doc_id"), F.col("key_").alias("chosen_"))).alias("m")
+    chosen = groups.groupBy(F.coalesce("group_", F.col("key_").cast("string").cast("binary")).alias("g")).agg(first)
+    rows = docs.select(F.struct("*").alias("row_"), row_key("doc_id", "text").alias("key_"))
+    return (rows.join(chosen.select(F.col("m.chosen_").alias("key_")), "key_", "left_semi")
+            .dropDuplicates(["key_"]).select("row_.*"))
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate groups of all documents on shingles of four words."""
-    return near_duplicate_groups(read_table(spark, data_dir, "documents"), size=4)
+    return near_duplicate_groups(read_table(spark, data_dir, "documents"), size=4).drop("key_", "group_")

@@ -13,9 +13,10 @@ stack scan turns its common prefixes into maximal repeats with all occurrences.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -261,37 +262,68 @@ def repeated_spans(docs: DataFrame, length: int, anchor_runs: int = ANCHOR_RUNS)
     return all_spans.groupBy("key_").agg(F.collect_list("span").alias("spans"))
 
 
-def cut_repeats(docs: DataFrame, length: int = 400, anchor_runs: int = ANCHOR_RUNS) -> DataFrame:
-    """Cut every byte of ``docs`` (doc_id, text) that a repeated string of ``length`` bytes covers.
+def _cuts(data: bytes, begins: Iterable[int], ends: Iterable[int]) -> list[int]:
+    """Where the kept stretches of a text begin and end, in turn."""
+    return [0, *(at for span in _merged(list(zip(begins, ends))) for at in span), len(data)]
 
-    Returns doc_id, n_bytes, n_removed, n_spans (removed stretches), kept_sha256 (of
-    the bytes left) and kept_text, which keeps a character if any of its bytes is kept.
-    A null text counts as empty, and its kept_text is null. Equal rows repeat each other.
+
+def _kept(data: bytes, cuts: list[int]) -> bytes:
+    return b"".join(data[a:b] for a, b in zip(cuts[::2], cuts[1::2]))
+
+
+def measure_repeats(docs: DataFrame, length: int = 400, anchor_runs: int = ANCHOR_RUNS) -> DataFrame:
+    """What is left of ``docs`` (doc_id, text) without the bytes that repeated strings of ``length`` bytes cover.
+
+    Returns doc_id, n_bytes, n_removed, n_spans (removed stretches) and kept_sha256 (of
+    the bytes left). A null text counts as empty. Equal rows repeat each other.
     """
     id_type = docs.schema["doc_id"].dataType.simpleString()
     keyed = docs.select(row_key("doc_id", "text").alias("key_"), "doc_id", "text")
-    spans = repeated_spans(keyed, length, anchor_runs)
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for text, found in zip(batch.column("text"), batch.column("spans")):
+            for text, begins, ends in zip(*(batch.column(c) for c in ("text", "begins", "ends"))):
                 data = text.as_buffer().to_pybytes() if text.is_valid else b""
-                gone = _merged([(s["begin"], s["end"]) for s in found.as_py()]) if found.is_valid else []
-                ends = [0, *(at for span in gone for at in span), len(data)]
-                kept = b"".join(data[a:b] for a, b in zip(ends[::2], ends[1::2]))
-                text_ends = [_character_start(data, at, odd) for odd, at in enumerate(ends)]
-                kept_text = b"".join(data[a:b] for a, b in zip(text_ends[::2], text_ends[1::2]))
-                rows.append((len(data), len(data) - len(kept), len(gone), hashlib.sha256(kept).hexdigest(),
-                             kept_text.decode() if text.is_valid else None))
-            n, removed, count, digest, kept_text = zip(*rows) if rows else ((),) * 5
+                cuts = _cuts(data, begins.as_py() or [], ends.as_py() or [])
+                kept = _kept(data, cuts)
+                rows.append((len(data), len(data) - len(kept), len(cuts) // 2 - 1, hashlib.sha256(kept).hexdigest()))
+            n, removed, count, digest = zip(*rows) if rows else ((),) * 4
             yield pa.record_batch([batch.column("doc_id"), pa.array(n, pa.int64()), pa.array(removed, pa.int64()),
-                                   pa.array(count, pa.int64()), pa.array(digest, pa.string()),
-                                   pa.array(kept_text, pa.string())],
-                                  ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept_text"])
+                                   pa.array(count, pa.int64()), pa.array(digest, pa.string())],
+                                  ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
-    return keyed.join(spans, "key_", "left").select("doc_id", "text", "spans").mapInArrow(
-        cut, f"doc_id {id_type}, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept_text string")
+    return (keyed.join(repeated_spans(keyed, length, anchor_runs), "key_", "left")
+            .select("doc_id", "text", F.col("spans.begin").alias("begins"), F.col("spans.end").alias("ends"))
+            .mapInArrow(measure, f"doc_id {id_type}, n_bytes long, n_removed long, n_spans long, kept_sha256 string"))
+
+
+def cut_repeats(docs: DataFrame, length: int, anchor_runs: int = ANCHOR_RUNS) -> DataFrame:
+    """``docs`` (doc_id, text and any other columns) with all repeated strings of ``length`` bytes cut from the texts.
+
+    A character stays if any of its bytes does. A column n_chars follows the text. A text
+    may end up empty; null stays null.
+    """
+    @F.pandas_udf("string")
+    def cut(texts: pd.Series, begins: pd.Series, ends: pd.Series) -> pd.Series:
+        out = []
+        for text, begin, end in zip(texts, begins, ends):
+            if begin is not None and text is not None:
+                data = text.encode()
+                cuts = [_character_start(data, at, odd) for odd, at in enumerate(_cuts(data, begin, end))]
+                text = _kept(data, cuts).decode()
+            out.append(text)
+        return pd.Series(out, dtype=object)
+
+    key = row_key("doc_id", "text").alias("key_")
+    spans = repeated_spans(docs.select(key, "text"), length, anchor_runs)
+    text = cut(F.col("row_.text"), F.col("spans.begin"), F.col("spans.end"))
+    rows = (docs.select(F.struct("*").alias("row_"), key).join(spans, "key_", "left")
+            .select(F.col("row_").withField("text", text).alias("row_")))
+    if "n_chars" in docs.columns:
+        count = F.length("row_.text").cast(docs.schema["n_chars"].dataType)
+        rows = rows.select(F.col("row_").withField("n_chars", count).alias("row_"))
+    return rows.select("row_.*")
 
 
 def _character_start(data: bytes, at: int, up: int) -> int:
@@ -303,4 +335,4 @@ def _character_start(data: bytes, at: int, up: int) -> int:
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document repeats elsewhere in strings of 400 bytes, and a digest of the rest."""
-    return cut_repeats(read_table(spark, data_dir, "documents")).drop("kept_text")
+    return measure_repeats(read_table(spark, data_dir, "documents"))
