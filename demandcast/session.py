@@ -10,7 +10,6 @@ since a machine-local folder would not survive the loss of an executor.
 from __future__ import annotations
 
 import logging
-import os
 import tempfile
 import uuid
 
@@ -68,7 +67,4 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder path under the checkpoint root for one run."""
-    path = f"{checkpoint_root(spark)}/demandcast/{purpose}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    return f"{checkpoint_root(spark)}/demandcast/{purpose}-{uuid.uuid4().hex[:12]}"
