@@ -75,7 +75,7 @@ def in_order(docs: DataFrame, range_documents: int = RANGE_DOCUMENTS) -> DataFra
     parts = min(RANGES, max(1, docs.count() // range_documents))
     cuts = docs.select(F.percentile_approx("doc_id", [k / parts for k in range(1, parts)] or [0.5], 100 * parts)
                        ).first()[0] or []
-    splits = [-math.inf, *sorted({float(c) for c in cuts}), math.inf]
+    splits = [-math.inf, *sorted({float(c) for c in cuts or [0]}), math.inf]
     numbered = docs.select("doc_id", "text", F.col("doc_id").cast("double").alias("id_"),
                            F.xxhash64("text").alias("order_"))
     ranged = (Bucketizer(splits=splits, inputCol="id_", outputCol="range_", handleInvalid="keep")
