@@ -32,7 +32,7 @@ def scored_hours(messages: DataFrame, model) -> DataFrame:
 
 def run(spark: SparkSession, out: str, model_path: str, *, source: str | None = None,
         source_format: str = "parquet", brokers: str | None = None, topic: str | None = None,
-        timeout_s: float = 60.0, drain: bool = True) -> DataFrame:
+        timeout_s: float | None = None, drain: bool = True) -> DataFrame:
     """Run the stream once and return every row written to ``out`` so far."""
     model, _ = models.load(model_path)
     messages = read_message_stream(spark, source, brokers=brokers, topic=topic, fmt=source_format)
@@ -50,12 +50,14 @@ def main(argv=None) -> None:
                    help="text for a folder topic written by the publishing job")
     p.add_argument("--model", required=True)
     p.add_argument("--out", required=True)
-    p.add_argument("--timeout", type=float, default=60.0, help="seconds before the query is stopped")
+    p.add_argument("--timeout", type=float, default=None,
+                   help="seconds before the query is stopped; 60 without --drain, no limit with it")
     p.add_argument("--drain", action="store_true", help="stop once the available input is processed")
     a = p.parse_args(argv)
+    limit = 60.0 if a.timeout is None and not a.drain else a.timeout
     spark = session(a, "stream-scoring")
     rows = run(spark, a.out, a.model, source=a.source, source_format=a.source_format,
-               brokers=a.brokers, topic=a.topic, timeout_s=a.timeout, drain=a.drain)
+               brokers=a.brokers, topic=a.topic, timeout_s=limit, drain=a.drain)
     print(f"{rows.count()} scored hours in {a.out}")
 
 

@@ -81,10 +81,13 @@ def model_inputs(df: DataFrame) -> DataFrame:
 
 
 def _training_frame(rows: DataFrame, label: str) -> DataFrame:
-    labelled = model_inputs(rows.where(F.col(label).isNotNull())).select(*_INPUTS, label)
+    order = [c for c in ("zone_id", "hour_ts") if c in rows.columns]
+    labelled = model_inputs(rows.where(F.col(label).isNotNull())).select(*_INPUTS, label, *order)
     n = labelled.count()
     parts = max(1, math.ceil(n / ROWS_PER_PARTITION))
-    return labelled.repartition(parts).persist()
+    # Bootstrap samples depend on partitions and row order, so both follow the keys.
+    dealt = labelled.repartition(parts, *order, *_INPUTS, label).sortWithinPartitions(*order, *_INPUTS, label)
+    return dealt.select(*_INPUTS, label).persist()
 
 
 def fit(rows: DataFrame, spec: ForecasterSpec = GBT) -> PipelineModel:

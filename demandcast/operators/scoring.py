@@ -42,9 +42,10 @@ def regression_metrics(df: DataFrame, label: str = "target", prediction: str = "
                  F.avg(err * err).alias("mse"),
                  F.sum(err * err).alias("sse"),
                  (F.var_pop(y) * F.count(y)).alias("sst"),
-                 F.max(F.abs(err)).alias("max_err"))
+                 F.max(F.abs(err)).alias("max_err"),
+                 (F.min(y) == F.max(y)).alias("constant"))
     r2 = (F.when(F.col("n") == 0, F.lit(None).cast("double"))
-          .when(F.col("sst") == 0, F.when(F.col("max_err") == 0, 1.0).otherwise(0.0))
+          .when(F.col("constant"), F.when(F.col("max_err") == 0, 1.0).otherwise(0.0))
           .otherwise(1 - F.col("sse") / F.col("sst")))
     return agg.select("n", "mae", F.sqrt("mse").alias("rmse"), r2.alias("r2"))
 

@@ -72,7 +72,10 @@ def typed_trip_columns() -> list[Column]:
 
 def valid_rows(trips: DataFrame, grid: Grid, period: Period = Period()) -> DataFrame:
     """Raw records with a valid pickup time and point, repeats still included."""
+    # Valid times sort as text: these bounds reach the scan and skip files of other months.
+    raw = F.col("pickup_datetime")
     return (trips.select(*TRIP_COLUMNS)
+            .where((raw >= period.start.isoformat(sep=" ")) & (raw < period.end.isoformat(sep=" ")))
             .where(point_in_box(F.col("pickup_latitude"), F.col("pickup_longitude"), grid))
             .where(rejection_reason(trips, grid, period).isNull()))
 

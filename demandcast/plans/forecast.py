@@ -101,10 +101,6 @@ def mean_baseline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.regression_metrics(test)
 
 
-def zone_hour_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The zone-hour table of the aggregation job."""
-    return demand_zone_hours(spark, data_dir)
-
 
 
 # --- reference SQL -------------------------------------------------------------------

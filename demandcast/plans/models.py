@@ -36,9 +36,13 @@ CLOCK_GBT = replace(GBT, basis="clock")
 
 
 def _fingerprint(spark: SparkSession, data_dir: str, spec: ForecasterSpec) -> str:
-    files = sorted(f for t in ("trips", "grid_spec")
-                   for f in spark.read.parquet(table_path(data_dir, t)).inputFiles())
-    text = json.dumps({"files": files, "spec": asdict(spec)}, sort_keys=True)
+    """Names the data by path, size and time of every file, and the settings of the model."""
+    def state(table):
+        files = spark.read.parquet(table_path(data_dir, table)).select(
+            "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+        return str(files.agg(F.count("*"), F.sum(F.xxhash64("*").cast("decimal(38,0)"))).first())
+
+    text = json.dumps({"data": [state("trips"), state("grid_spec")], "spec": asdict(spec)}, sort_keys=True)
     return hashlib.sha1(text.encode()).hexdigest()[:20]
 
 

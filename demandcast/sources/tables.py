@@ -35,9 +35,6 @@ class Grid:
     lat_bins: int
     lon_bins: int
 
-    def as_dict(self) -> dict:
-        return dict(self.__dict__)
-
 
 def load_grid(spark: SparkSession, data_dir: str, grid_id: int = 1) -> Grid:
     """Read one row of the data folder's ``grid_spec`` table."""

@@ -27,10 +27,8 @@ MESSAGE_SCHEMA = T.StructType([
     T.StructField("broker_time_type", T.IntegerType()),
 ])
 
-# Fields read from an event body (other fields are ignored), plus the parser's
-# record of bodies that are not one well-formed JSON object.
-EVENT_BODY_SCHEMA = ("pickup_datetime string, pickup_latitude double, pickup_longitude double, "
-                     "_corrupt string")
+# Stands after the body when it is parsed, so that text which follows the object shows.
+_END = 7355608
 
 
 def value_text(value: Column | str = "msg_value") -> Column:
@@ -48,19 +46,24 @@ def decode(messages: DataFrame, value: Column | str = "msg_value", keep: tuple =
     'no_time', or null for a good message).
     """
     staged = messages.select(*keep, value_text(value).alias("value_text"))
-    parsed = staged.select("*", F.from_json(
-        "value_text", EVENT_BODY_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt"}).alias("_body"))
-    body = F.col("_body")
-    is_obj = F.coalesce(F.is_valid_utf8("value_text") & body.isNotNull() & body["_corrupt"].isNull()
-                        & F.ltrim("value_text").startswith("{"), F.lit(False))
+    whole = F.concat(F.lit("["), F.when(F.is_valid_utf8("value_text"), F.col("value_text")), F.lit(f",{_END}]"))
+    # The explode keeps the optimizer from repeating the parse in every expression and filter.
+    parsed = staged.select("*", F.explode(F.array(F.try_parse_json(whole))).alias("_body"))
+    part = lambda path, kind: F.try_variant_get("_body", path, kind)
+    kind = lambda path: F.coalesce(F.schema_of_variant(part(path, "variant")), F.lit(""))
+
+    def number(path: str) -> Column:
+        return F.when(kind(path).rlike("^(BIGINT|DECIMAL|DOUBLE|FLOAT)"), part(path, "double"))
+
+    is_obj = F.coalesce(kind("$[0]").startswith("OBJECT") & (part("$[1]", "int") == _END), F.lit(False))
     flagged = parsed.select("*", is_obj.alias("_is_obj"),
-                            parse_event_time(body["pickup_datetime"]).alias("_time"))
+                            parse_event_time(part("$[0].pickup_datetime", "string")).alias("_time"))
     good = F.col("_is_obj") & F.col("_time").isNotNull()
     return flagged.select(
         *keep, "value_text", good.alias("good"),
         F.when(good, F.col("_time")).alias("pickup_datetime"),
-        F.when(F.col("_is_obj"), body["pickup_latitude"]).alias("pickup_latitude"),
-        F.when(F.col("_is_obj"), body["pickup_longitude"]).alias("pickup_longitude"),
+        F.when(F.col("_is_obj"), number("$[0].pickup_latitude")).alias("pickup_latitude"),
+        F.when(F.col("_is_obj"), number("$[0].pickup_longitude")).alias("pickup_longitude"),
         F.when(~F.col("_is_obj"), "not_json").when(~good, "no_time").alias("reason"))
 
 

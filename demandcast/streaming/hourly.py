@@ -50,7 +50,7 @@ def dedup_hourly_counts(messages_with_events: DataFrame, watermark: str = WATERM
 
 
 def _history_windows(events: DataFrame, keys: list, watermark_hours: int,
-                     marked: bool = False) -> DataFrame:
+                     marked: bool = False, counted: F.Column | None = None) -> DataFrame:
     """Pickups of each hour with its clock-hour history, from one aggregate.
 
     Every event is counted in its own hour and, shifted forward by one, two
@@ -64,9 +64,10 @@ def _history_windows(events: DataFrame, keys: list, watermark_hours: int,
     """
     shifted = events if marked else shifted_events(events, watermark_hours)
     k = F.col("_shift")
+    counts = F.lit(True) if counted is None else counted
     agg = (shifted.groupBy(*keys, F.window("_shifted_time", HOUR).alias("window"))
-           .agg(F.count_if(k == 0).alias("pickups"), F.count_if(k == 1).alias("_prev1"),
-                F.count_if(k > 0).alias("_prev3")))
+           .agg(F.count_if(counts & (k == 0)).alias("pickups"), F.count_if(counts & (k == 1)).alias("_prev1"),
+                F.count_if(counts & (k > 0)).alias("_prev3")))
     return (agg.where(F.col("pickups") > 0)
             .select(*keys, window_start_ntz().alias("hour_ts"), "pickups",
                     F.col("_prev1").cast("double").alias("prev_1h"),
@@ -93,10 +94,11 @@ def zone_features(events: DataFrame, grid: Grid, watermark_hours: int = 1) -> Da
     The watermark follows every good event; only events with both coordinates
     are counted in a zone.
     """
-    located = (shifted_events(events, watermark_hours)
-               .where(F.col("pickup_latitude").isNotNull() & F.col("pickup_longitude").isNotNull()))
-    zoned = assign_fixed_grid(located, grid).drop("lat_bin", "lon_bin")
-    out = _history_windows(zoned, ["zone_id"], watermark_hours, marked=True)
+    # Events without a point stay in the stream and count nowhere: a filter on them
+    # would move below the watermark, which must follow them too.
+    zoned = assign_fixed_grid(shifted_events(events, watermark_hours), grid).drop("lat_bin", "lon_bin")
+    located = F.col("pickup_latitude").isNotNull() & F.col("pickup_longitude").isNotNull()
+    out = _history_windows(zoned, ["zone_id"], watermark_hours, marked=True, counted=located)
     return out.select("zone_id", "hour_ts", "pickups", "prev_1h", "prev_3h_mean",
                       F.hour("hour_ts").alias("hour"), batch_weekday("hour_ts").alias("weekday"))
 

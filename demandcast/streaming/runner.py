@@ -8,26 +8,26 @@ the last one stopped and never emits a window twice.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame
 
-log = logging.getLogger(__name__)
-
 CSV_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 
 def run_stream(df: DataFrame, path: str, checkpoint: str, fmt: str = "parquet", *,
-               drain: bool = True, timeout_s: float = 60.0, options: dict | None = None,
+               drain: bool = True, timeout_s: float | None = None, options: dict | None = None,
                query_name: str | None = None, conf: dict | None = None) -> None:
     """Append ``df`` to a file sink at ``path`` and wait for the run to end.
 
-    With ``drain`` the query processes everything available and stops by
-    itself (the time limit still applies); otherwise it runs on the default
-    trigger and is stopped after ``timeout_s`` seconds.  A failed query raises.
+    With ``drain`` the query processes everything available, however long that
+    takes, and stops by itself; a time limit that is reached first stops it and
+    raises ``TimeoutError``, since part of the input is then unread.  Without
+    ``drain`` it runs on the default trigger for ``timeout_s`` seconds.  A failed
+    query raises.
     ``conf`` holds SQL settings for this query only: a streaming query keeps a
     copy of the session settings taken when it starts.
     """
+    if not drain and timeout_s is None:
+        raise ValueError("a stream that doesn't drain its input needs a time limit")
     writer = (df.writeStream.outputMode("append").format(fmt)
               .option("path", path).option("checkpointLocation", checkpoint))
     if fmt == "csv":
@@ -53,12 +53,12 @@ def run_stream(df: DataFrame, path: str, checkpoint: str, fmt: str = "parquet",
             else:
                 spark.conf.set(k, v)
     try:
-        finished = query.awaitTermination(timeout_s)
-        if not finished:
-            log.info("stream %s stopped after %.0f s", query.id, timeout_s)
+        finished = query.awaitTermination(timeout_s) if timeout_s is not None else query.awaitTermination() or True
     finally:
         if query.isActive:
             query.stop()
     error = query.exception()
     if error is not None:
         raise error
+    if drain and not finished:
+        raise TimeoutError(f"stream stopped after {timeout_s:g} s with input left unread")

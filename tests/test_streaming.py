@@ -5,7 +5,10 @@ from __future__ import annotations
 import datetime as dt
 import json
 
-from demandcast.sources.topic import MESSAGE_SCHEMA, append_messages, read_message_stream
+import pytest
+
+from demandcast.sources.tables import Grid
+from demandcast.sources.topic import MESSAGE_SCHEMA, append_messages, decode, read_message_stream
 from demandcast.streaming import hourly
 from demandcast.streaming.events import good_events
 from demandcast.streaming.runner import run_stream
@@ -53,3 +56,44 @@ def test_dedup_counts_retries_once(spark, tmp_path):
     ev = good_events(read_message_stream(spark, topic), keep=("msg_value",))
     run_stream(hourly.dedup_hourly_counts(ev), out, f"{out}/_chk")
     assert _emitted(spark, out) == {"00:00": 2}
+
+
+def test_a_time_limit_never_passes_for_a_drained_stream(spark, tmp_path):
+    topic, out = str(tmp_path / "topic"), str(tmp_path / "out")
+    append_messages(_messages(spark, [_event("00:10"), _event("03:00")], 0), topic)
+    counts = hourly.hourly_counts(good_events(read_message_stream(spark, topic)))
+    with pytest.raises(TimeoutError):
+        run_stream(counts, out, f"{out}/_chk", timeout_s=0.01)
+    run_stream(counts, out, f"{out}/_chk")
+    assert _emitted(spark, out) == {"00:00": 1}
+
+
+def test_zone_watermark_follows_events_without_a_point(spark, tmp_path):
+    topic, out = str(tmp_path / "topic"), str(tmp_path / "out")
+    newest = json.dumps({"pickup_datetime": "2022-01-01T05:00:00"})
+    append_messages(_messages(spark, [_event("00:10"), newest], 0), topic)
+    grid = Grid(1, "test", 40.5, 41.0, -74.5, -73.5, 2, 2)
+    zones = hourly.zone_features(good_events(read_message_stream(spark, topic)), grid)
+    run_stream(zones, out, f"{out}/_chk")
+    assert _emitted(spark, out) == {"00:00": 1}
+
+
+def test_bodies_are_judged_part_by_part(spark):
+    time = '"pickup_datetime": "2022-01-01T00:10:00"'
+    cases = {  # made up for the test: body, reason, latitude
+        f'{{{time}, "pickup_latitude": 40.5}}': (None, 40.5),
+        f'{{{time}, "pickup_latitude": "40.5"}}': (None, None),
+        f'{{{time}, "pickup_latitude": true}}': (None, None),
+        f'\n{{{time}}}': (None, None),
+        f'\t{{{time}}} ': (None, None),
+        f'{{{time}}} xyz': ("not_json", None),
+        f'{{{time}}}{{{time}}}': ("not_json", None),
+        f'{{{time}}},{{{time}}}': ("not_json", None),
+        f'{{{time}}}]': ("not_json", None),
+        "{'pickup_datetime': '2022-01-01T00:10:00'}": ("not_json", None),
+        '{"pickup_latitude": 40.5}': ("no_time", 40.5),
+    }
+    decoded = decode(_messages(spark, list(cases), 0), keep=("msg_offset",))
+    assert [(r.reason, r.pickup_latitude) for r in decoded.orderBy("msg_offset").collect()] == list(cases.values())
+    plan = decoded.where("good")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parseJson") + plan.count("parse_json") == 1

@@ -128,3 +128,11 @@ def test_python_predictor_is_shipped_by_value(spark, zone_hours):
     rows = scored.join(want.select("zone_id", "hour_ts", "want"), ["zone_id", "hour_ts"]).collect()
     assert len(rows) == len(ZONE_HOURS)
     assert all(r.predicted == pytest.approx(r.want) for r in rows)
+
+
+def test_r2_of_equal_labels(spark):
+    from demandcast.operators.scoring import regression_metrics
+
+    rows = spark.range(196, numPartitions=4).selectExpr("1.0D as target", "1.0D + id % 2 as prediction")
+    assert regression_metrics(rows).first().r2 == 0.0
+    assert regression_metrics(rows.selectExpr("target", "target as prediction")).first().r2 == 1.0
