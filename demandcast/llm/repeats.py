@@ -27,7 +27,7 @@ from demandcast.llm.common import (BASE, BYTE_CODES, SLICE_BYTES, byte_buffer, g
 #: Different runs of one anchor that a task compares; beyond it, anchors are made longer.
 ANCHOR_RUNS = 20_000
 
-RUN_SCHEMA = "key_ long, anchor long, run long, start long, width int, lead int"
+RUN_SCHEMA = "key_ long, anchor long, run long, start long, width int, lead int, times long, stretch long"
 
 
 def _rolling(data: np.ndarray, size: int) -> np.ndarray:
@@ -63,14 +63,15 @@ def _run_names(windows: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.n
 
 
 def find_runs(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
-    """All runs in documents held in one buffer: document, anchor, run, start, width, lead.
+    """All runs in documents held in one buffer: document, anchor, run, start, width, lead, times, stretch.
 
     start is the run's first window in its document, width its number of windows, and
-    lead the distance from its start to the anchor.
+    lead the distance from its start to the anchor. Equal runs in a row, as a repeated
+    line or word gives, are one: times counts them, and the last starts stretch later.
     """
     gram = max(1, length // 3)
     if len(data) < length:
-        return tuple(np.zeros(0, dtype=np.int64) for _ in range(6))
+        return tuple(np.zeros(0, dtype=np.int64) for _ in range(8))
     windows, names = _rolling(data, length), mixed(_rolling(data, gram))
     place = np.arange(len(names), dtype=np.uint64)
     anchor = (_least((names >> np.uint64(32) << np.uint64(32)) | place, length - gram + 1)
@@ -81,8 +82,14 @@ def find_runs(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.nd
     first = np.flatnonzero(opens)
     closes = inside & np.r_[opens[1:] | ~inside[1:], True]
     last = np.flatnonzero(closes)
-    return (document[first], names[anchor[first]].view(np.int64), _run_names(windows, first, last).view(np.int64),
-            first - offsets[document[first]], last - first + 1, anchor[first] - first)
+    if not len(first):
+        return tuple(np.zeros(0, dtype=np.int64) for _ in range(8))
+    key, run = names[anchor[first]], _run_names(windows, first, last)
+    document = document[first]
+    new = np.flatnonzero(np.r_[True, (key[1:] != key[:-1]) | (run[1:] != run[:-1]) | (document[1:] != document[:-1])])
+    times = np.diff(np.r_[new, len(first)])
+    return (document[new], key[new].view(np.int64), run[new].view(np.int64), first[new] - offsets[document[new]],
+            (last - first + 1)[new], (anchor[first] - first)[new], times, first[new + times - 1] - first[new])
 
 
 def corpus_runs(docs: DataFrame, length: int) -> DataFrame:
@@ -101,10 +108,12 @@ def corpus_runs(docs: DataFrame, length: int) -> DataFrame:
     return docs.select("key_", "text").mapInArrow(scan, RUN_SCHEMA)
 
 
-def _run_batch(key, anchor, run, start, width, lead) -> pa.RecordBatch:
+def _run_batch(key, anchor, run, start, width, lead, times, stretch) -> pa.RecordBatch:
     return pa.record_batch([pa.array(key, pa.int64()), pa.array(anchor, pa.int64()), pa.array(run, pa.int64()),
                             pa.array(start, pa.int64()), pa.array(width).cast(pa.int32()),
-                            pa.array(lead).cast(pa.int32())], ["key_", "anchor", "run", "start", "width", "lead"])
+                            pa.array(lead).cast(pa.int32()), pa.array(times, pa.int64()),
+                            pa.array(stretch, pa.int64())],
+                           ["key_", "anchor", "run", "start", "width", "lead", "times", "stretch"])
 
 
 def longer_anchors(docs: DataFrame, runs: DataFrame, length: int, step: int) -> DataFrame:
@@ -124,7 +133,7 @@ def longer_anchors(docs: DataFrame, runs: DataFrame, length: int, step: int) ->
                         names = [hashlib.blake2b(t, digest_size=8).digest() for t in
                                  (text[core:core - step + 1 + length], text[lo:hi + length])]
                         out.append((*(int.from_bytes(n, "little", signed=True) for n in names), lo, hi - lo + 1,
-                                    core - lo))
+                                    core - lo, 1, 0))
                 yield _run_batch([key.as_py()] * len(out), *zip(*out))
 
     return (docs.select("key_", "text").join(asked, "key_").dropDuplicates(["key_"])
@@ -163,6 +172,7 @@ def maximal_repeats(texts: list[bytes], leads: list[int], length: int) -> Iterat
     after = [t[lead:] for t, lead in zip(texts, leads)]
     before = [t[:lead][::-1] for t, lead in zip(texts, leads)]
     order = sorted(range(len(texts)), key=after.__getitem__)
+    rank_of = {k: rank for rank, k in enumerate(order)}
     place = {k: rank for rank, k in enumerate(sorted(range(len(texts)), key=before.__getitem__))}
     common = [common_prefix(after[a], after[b]) for a, b in zip(order, order[1:])]
     for right, first, last in prefix_intervals(common):
@@ -172,7 +182,10 @@ def maximal_repeats(texts: list[bytes], leads: list[int], length: int) -> Iterat
             continue
         for left, lo, hi in prefix_intervals(extension):
             if left + right >= length:
-                yield left, right, members[lo:hi + 1]
+                group = members[lo:hi + 1]
+                ends = after[min(group, key=rank_of.__getitem__)], after[max(group, key=rank_of.__getitem__)]
+                if common_prefix(*ends) == right:  # else these share more: they are a group of an inner node
+                    yield left, right, group
 
 
 def _merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -235,14 +248,15 @@ def repeated_spans(docs: DataFrame, length: int, anchor_runs: int = ANCHOR_RUNS)
     """
     runs, step, found = saved(corpus_runs(docs, length), "runs"), length, []
     while True:
-        anchors = runs.groupBy("anchor").agg(F.count("*").alias("n"), F.min("run").alias("lo"),
+        anchors = runs.groupBy("anchor").agg(F.sum("times").alias("n"), F.min("run").alias("lo"),
                                              F.max("run").alias("hi")).where("n > 1")
         live = saved(runs.join(anchors, "anchor").withColumn("same", F.col("lo") == F.col("hi"))
                      .drop("n", "lo", "hi"), "repeats")
-        whole = F.struct(F.col("start").alias("begin"), (F.col("start") + F.col("width") - 1 + length).alias("end"))
-        found.append(live.where("same").select("key_", whole.alias("span")))
+        whole = F.struct(F.col("start").alias("begin"),
+                         (F.col("start") + F.col("stretch") + F.col("width") - 1 + length).alias("end"))
+        found.append(live.where("same or times > 1").select("key_", whole.alias("span")))
         distinct = saved(live.where("not same").groupBy("anchor", "run").agg(
-            F.count("*").alias("times"), F.min(F.struct("key_", "start", "width", "lead")).alias("at"))
+            F.sum("times").alias("times"), F.min(F.struct("key_", "start", "width", "lead")).alias("at"))
             .select("anchor", "run", "times", "at.*"), "distinct-runs")
         crowded = distinct.groupBy("anchor").count().where(F.col("count") > anchor_runs).select("anchor")
         more = bool(crowded.take(1))
