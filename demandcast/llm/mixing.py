@@ -25,7 +25,7 @@ CAP = 3
 #: Newton steps at most, and the relative error that ends them.
 STEPS, TOLERANCE = 40, 1e-4
 #: Documents whose copies are rounded together.
-BLOCK_DOCUMENTS = 20_000
+BLOCK_DOCUMENTS = 5_000
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, cap: int = CAP) -> DataFrame:
