@@ -27,6 +27,8 @@ from demandcast.streaming.runner import run_stream
 
 # Broker time at which the restart demonstration stops its first run.
 RESTART_AT = dt.datetime(2022, 1, 16)
+# When the topic began: no earlier hour counts as history.
+TOPIC_START = dt.datetime(2022, 1, 1)
 STREAM_SCHEMA = ("pickups bigint, hour_ts timestamp_ntz, hour int, weekday int, prev_1h double, "
                  "prev_3h_mean double, predicted_next_hour_pickups double")
 
@@ -173,6 +175,19 @@ def stream_sliding_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return _sink(spark, feats, "stream-history").select("hour_ts", "pickups", "prev_1h", "prev_3h_mean")
 
 
+def stream_zone_demand_shift(spark: SparkSession, data_dir: str, start: dt.datetime = TOPIC_START,
+                             grid_id: int = 1) -> DataFrame:
+    """Each zone's closed hour beside its mean at that hour over the past week."""
+    shift = hourly.zone_demand_shift(good_events(message_stream(spark, data_dir)), load_grid(spark, data_dir, grid_id),
+                                     start)
+    return _sink(spark, shift, "stream-shift")
+
+
+def stream_forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live forecasts beside the counts of the hours they were made for, as those hours close."""
+    return _sink(spark, hourly.forecast_accuracy(good_events(message_stream(spark, data_dir))), "stream-accuracy")
+
+
 def stream_message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bad messages with the reason, routed to a quarantine sink."""
     bad = (decode(message_stream(spark, data_dir), keep=("topic_partition", "msg_offset"))
@@ -256,19 +271,40 @@ STREAM_SLIDING_HISTORY_SQL = (
     f"WITH c AS (SELECT date_trunc('hour', t) AS h, count(*) AS n FROM ({_GOOD}) GROUP BY 1)"
     + _SLIDING.format(keys="", match="", good=_GOOD))
 
-STREAM_ZONE_FEATURES_SQL = f"""
+_ZONE_COUNTS = f"""
 WITH g AS (SELECT * FROM grid_spec WHERE grid_id = 1),
 z AS (SELECT len([i FOR i IN range(1, g.lat_bins) IF lat > g.lat_min + i * ((g.lat_max - g.lat_min) / g.lat_bins)])::VARCHAR
              || '_' ||
              len([i FOR i IN range(1, g.lon_bins) IF lon > g.lon_min + i * ((g.lon_max - g.lon_min) / g.lon_bins)])::VARCHAR
              AS zone_id, t
       FROM ({_GOOD}), g WHERE lat IS NOT NULL AND lon IS NOT NULL),
-c AS (SELECT zone_id, date_trunc('hour', t) AS h, count(*) AS n FROM z GROUP BY 1, 2)
+c AS (SELECT zone_id, date_trunc('hour', t) AS h, count(*) AS n FROM z GROUP BY 1, 2)"""
+
+STREAM_ZONE_FEATURES_SQL = _ZONE_COUNTS + """
 SELECT *, hour(hour_ts)::INT AS hour, (isodow(hour_ts) - 1)::INT AS weekday FROM (
 """ + _SLIDING.format(keys="zone_id,", match="zone_id = c.zone_id AND", good=_GOOD).replace(
     "FROM c c1 WHERE zone_id", "FROM c c1 WHERE c1.zone_id").replace(
     "FROM c c3 WHERE zone_id", "FROM c c3 WHERE c3.zone_id") + ")"
 
+STREAM_ZONE_DEMAND_SHIFT_SQL = _ZONE_COUNTS + f"""
+SELECT *, pickups - usual_pickups AS change FROM (
+  SELECT zone_id, h AS hour_ts, n AS pickups, past_days,
+         CASE WHEN past_days > 0 THEN coalesce((
+           SELECT sum(n) FROM c b WHERE b.zone_id = c.zone_id AND b.h >= TIMESTAMP '2022-01-01 00:00:00'
+             AND b.h IN (c.h - INTERVAL 1 DAY, c.h - INTERVAL 2 DAY, c.h - INTERVAL 3 DAY, c.h - INTERVAL 4 DAY,
+                         c.h - INTERVAL 5 DAY, c.h - INTERVAL 6 DAY, c.h - INTERVAL 7 DAY)), 0) / past_days
+         END AS usual_pickups
+  FROM (SELECT *, greatest(0, least(7, floor(epoch(h - TIMESTAMP '2022-01-01 00:00:00') / 86400)))::INT AS past_days
+        FROM c) c
+  WHERE h + INTERVAL 1 HOUR <= (SELECT max(t) FROM ({_GOOD})) - INTERVAL 1 HOUR)"""
+
+STREAM_FORECAST_ACCURACY_SQL = f"""
+WITH n AS (SELECT date_trunc('hour', t) AS h, count(*) AS n FROM ({_GOOD}) GROUP BY 1)
+SELECT s.hour_ts + INTERVAL 1 HOUR AS hour_ts, predicted_next_hour_pickups AS predicted, coalesce(n.n, 0) AS actual,
+       predicted_next_hour_pickups - coalesce(n.n, 0) AS error
+FROM ({STREAM_SCORES_SQL}) s LEFT JOIN n ON n.h = s.hour_ts + INTERVAL 1 HOUR
+WHERE s.hour_ts + INTERVAL 2 HOUR <= (SELECT max(t) FROM ({_GOOD})) - INTERVAL 1 HOUR"""
+
 STREAM_LATE_DATA_SQL = f"""
 WITH e AS (SELECT (broker_time AT TIME ZONE 'UTC')::DATE AS batch_day, t FROM ({_GOOD})),
 d AS (SELECT batch_day, max(t) AS day_max FROM e GROUP BY 1),

@@ -9,10 +9,13 @@ point or a busy hour costs one partial row per task.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from demandcast.functions.calendar import batch_weekday, stream_weekday
+from demandcast.functions.calendar import (batch_weekday, hour_floor, instant_to_ntz, ntz_epoch_seconds,
+                                           stream_weekday)
 from demandcast.operators.grid import assign_fixed_grid
 from demandcast.operators.models import predict
 from demandcast.operators.scoring import linear_prediction
@@ -74,12 +77,12 @@ def _history_windows(events: DataFrame, keys: list, watermark_hours: int,
                     (F.col("_prev3") / 3.0).alias("prev_3h_mean")))
 
 
-def shifted_events(events: DataFrame, watermark_hours: int) -> DataFrame:
-    """Four copies of each event, shifted by 0..3 hours, under the delayed watermark."""
-    shifted = events.select("*", F.explode(F.array(*[F.lit(i) for i in range(4)])).alias("_shift"))
+def shifted_events(events: DataFrame, watermark_hours: int, shifts: tuple[int, ...] = (0, 1, 2, 3)) -> DataFrame:
+    """A copy of each event shifted by each of ``shifts`` hours, under a watermark delayed by the longest."""
+    shifted = events.select("*", F.explode(F.array(*[F.lit(i) for i in shifts])).alias("_shift"))
     shifted = shifted.withColumn("_shifted_time",
                                  F.col("event_time") + F.make_dt_interval(hours=F.col("_shift")))
-    return shifted.withWatermark("_shifted_time", f"{watermark_hours + 3} hours")
+    return shifted.withWatermark("_shifted_time", f"{watermark_hours + max(shifts)} hours")
 
 
 def sliding_history(events: DataFrame, watermark_hours: int = 1) -> DataFrame:
@@ -96,17 +99,60 @@ def zone_features(events: DataFrame, grid: Grid, watermark_hours: int = 1) -> Da
     """
     # Events without a point stay in the stream and count nowhere: a filter on them
     # would move below the watermark, which must follow them too.
-    zoned = assign_fixed_grid(shifted_events(events, watermark_hours), grid).drop("lat_bin", "lon_bin")
+    zoned = shifted_events(assign_fixed_grid(events, grid).drop("lat_bin", "lon_bin"), watermark_hours)
     located = F.col("pickup_latitude").isNotNull() & F.col("pickup_longitude").isNotNull()
     out = _history_windows(zoned, ["zone_id"], watermark_hours, marked=True, counted=located)
     return out.select("zone_id", "hour_ts", "pickups", "prev_1h", "prev_3h_mean",
                       F.hour("hour_ts").alias("hour"), batch_weekday("hour_ts").alias("weekday"))
 
 
-def stream_features(counts: DataFrame) -> DataFrame:
+def zone_demand_shift(events: DataFrame, grid: Grid, start: dt.datetime, days: int = 7,
+                      watermark_hours: int = 1) -> DataFrame:
+    """Per fixed-grid zone and closed hour: its pickups beside the mean of the same hour on the days before.
+
+    Only days whose hour began at or after ``start`` count, ``days`` of them at most;
+    hours without events count as 0. On the first day there is no usual value.
+    """
+    zoned = shifted_events(assign_fixed_grid(events, grid).drop("lat_bin", "lon_bin"), watermark_hours,
+                           tuple(24 * day for day in range(days + 1)))
+    located = F.col("pickup_latitude").isNotNull() & F.col("pickup_longitude").isNotNull()
+    began = F.lit(start.isoformat(sep=" ")).cast("timestamp_ntz")
+    in_topic = hour_floor(instant_to_ntz(F.col("event_time"))) >= began
+    counts = (zoned.groupBy("zone_id", F.window("_shifted_time", HOUR).alias("window"))
+              .agg(F.count_if(located & (F.col("_shift") == 0)).alias("pickups"),
+                   F.count_if(located & (F.col("_shift") > 0) & in_topic).alias("_before"))
+              .where(F.col("pickups") > 0)
+              .select("zone_id", window_start_ntz().alias("hour_ts"), "pickups", "_before"))
+    age = F.floor((ntz_epoch_seconds("hour_ts") - ntz_epoch_seconds(began)) / 86400)
+    past = F.greatest(F.least(age, F.lit(days)), F.lit(0)).cast("int")
+    usual = F.when(F.col("past_days") > 0, F.col("_before") / F.col("past_days"))
+    return (counts.withColumn("past_days", past).withColumn("usual_pickups", usual)
+            .select("zone_id", "hour_ts", "pickups", "past_days", "usual_pickups",
+                    (F.col("pickups") - F.col("usual_pickups")).alias("change")))
+
+
+def forecast_accuracy(events: DataFrame, watermark_hours: int = 1) -> DataFrame:
+    """Each hour's forecast, made from the hour before it, beside what the closed hour brought.
+
+    One aggregate counts an hour's events and those of the hour before, so forecasts
+    and counts need no join of two streams. Hours whose previous hour had no events
+    have no forecast and no row.
+    """
+    shifted = shifted_events(events, watermark_hours, (0, 1))
+    counts = (shifted.groupBy(F.window("_shifted_time", HOUR).alias("window"))
+              .agg(F.count_if(F.col("_shift") == 0).alias("actual"), F.count_if(F.col("_shift") == 1).alias("pickups"))
+              .where(F.col("pickups") > 0)
+              .select((window_start_ntz() - F.expr("INTERVAL 1 HOUR")).alias("hour_ts"), "actual", "pickups"))
+    forecast = stream_features(counts, "actual").withColumn("predicted", linear_prediction())
+    return forecast.select((F.col("hour_ts") + F.expr("INTERVAL 1 HOUR")).alias("hour_ts"), "predicted", "actual",
+                           (F.col("predicted") - F.col("actual")).alias("error"))
+
+
+def stream_features(counts: DataFrame, *keep: str) -> DataFrame:
     """The streaming scorer's features for each city-wide hour: hour of day,
-    weekday numbered Sunday 1 to Saturday 7, and both history features 0.0."""
-    return counts.select("pickups", "hour_ts", F.hour("hour_ts").alias("hour"),
+    weekday numbered Sunday 1 to Saturday 7, and both history features 0.0.
+    Columns named in ``keep`` stay."""
+    return counts.select(*keep, "pickups", "hour_ts", F.hour("hour_ts").alias("hour"),
                          stream_weekday("hour_ts").alias("weekday"),
                          F.lit(0.0).alias("prev_1h"), F.lit(0.0).alias("prev_3h_mean"))
 

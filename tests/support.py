@@ -10,7 +10,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("trips", "trip_csv_lines", "pickup_messages", "grid_spec")
+TABLES = ("trips", "trip_csv_lines", "pickup_messages", "grid_spec", "weather_reports", "named_areas")
 
 
 def data_root() -> str:
@@ -39,7 +39,8 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return float(f"{v:.9g}") if v != 0 else 0.0
+        # values that cancel leave a rounding error that depends on the order of a sum
+        return float(f"{v:.9g}") if abs(v) > 1e-12 else 0.0
     if isinstance(v, decimal.Decimal):
         return _norm(float(v))
     if isinstance(v, dt.datetime):
