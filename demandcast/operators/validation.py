@@ -52,7 +52,11 @@ def point_in_box(lat: Column, lon: Column, grid: Grid) -> Column:
 
 def rejection_reason(trips: DataFrame, grid: Grid, period: Period = Period()) -> Column:
     """'pickup_time', 'pickup_coordinates' or null for a valid record."""
-    ts = parse_local_time(F.col("pickup_datetime"))
+    return reason_for(parse_local_time(F.col("pickup_datetime")), grid, period)
+
+
+def reason_for(ts: Column, grid: Grid, period: Period = Period()) -> Column:
+    """The rejection reason of a record whose pickup time is already typed."""
     time_ok = ts.isNotNull() & period.contains(ts)
     point_ok = point_in_box(F.col("pickup_latitude"), F.col("pickup_longitude"), grid)
     return (F.when(~F.coalesce(time_ok, F.lit(False)), F.lit("pickup_time"))

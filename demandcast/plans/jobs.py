@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandcast.functions.calendar import hour_floor, instant_to_ntz, ntz_epoch_seconds
-from demandcast.jobs import aggregate, ingest, publish, report, score, stream, train
+from demandcast.jobs import aggregate, ingest, linear_predictor, publish, replay, report, score, stream, train
 from demandcast.operators import demand, grid, merge, validation
 from demandcast.plans.demand import (VALID_TRIPS_SQL, ZONE_HOUR_SQL, demand_zone_hours, ts_sql,
                                      valid_trips)
@@ -94,6 +94,12 @@ def event_publishing_job(spark: SparkSession, data_dir: str) -> DataFrame:
                           hours.cast("bigint").alias("slice"))
 
 
+def trip_replay_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean trips published as topic records, read back as a stream and scored hour by hour
+    with a predictor loaded from its file."""
+    return replay.run(spark, valid_trips(spark, data_dir), scratch_dir(spark, "replay"), linear_predictor.__file__)
+
+
 def trip_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed trips from the raw CSV export lines, bound by header name."""
     lines = read_table(spark, data_dir, "trip_csv_lines")
@@ -178,6 +184,14 @@ SELECT pickup_datetime, pickup_latitude, pickup_longitude,
         / 3600)::BIGINT AS slice
 FROM v"""
 
+TRIP_REPLAY_JOB_SQL = f"""
+WITH v AS ({VALID_TRIPS_SQL}),
+h AS (SELECT date_trunc('hour', pickup_datetime) AS hour_ts, count(*) AS pickups FROM v GROUP BY 1)
+SELECT pickups, hour_ts, hour(hour_ts)::INT AS hour, (dayofweek(hour_ts) + 1)::INT AS weekday,
+       0.0::DOUBLE AS prev_1h, 0.0::DOUBLE AS prev_3h_mean,
+       0.6 * pickups + 0.01 * hour(hour_ts) + 0.02 * (dayofweek(hour_ts) + 1) AS predicted_next_hour_pickups
+FROM h WHERE hour_ts + INTERVAL 1 HOUR <= (SELECT max(pickup_datetime) FROM v) - INTERVAL 1 HOUR"""
+
 _FIELD = "NULLIF(trim(f[list_position(names, '{name}')]), '')"
 _TYPED = {
     "pickup_datetime": ts_sql(_FIELD.format(name="pickup_datetime")),

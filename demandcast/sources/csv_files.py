@@ -8,7 +8,7 @@ schema; they are read back by position with exactly that schema.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -44,6 +44,27 @@ def read_headed_csv(spark: SparkSession, path: str, schema: T.StructType) -> Dat
     return raw.select(*cols)
 
 
+def read_numbered_lines(spark: SparkSession, folder: str, staged: str, overwrite: bool = False) -> DataFrame:
+    """(file_name, line_number, line) of every text file in ``folder``, by way of a copy at ``staged``.
+
+    ``file_name`` is the whole path, since files in different sub-folders may share a name.
+    Large files are read in blocks. Rows of a block are numbered where they are read, and
+    the line counts of a file's earlier blocks (one row per block) are added afterwards.
+    """
+    rows = spark.read.option("lineSep", "\n").text(folder).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("id"),
+        F.col("value").alias("line"))
+    rows.write.mode(write_mode(overwrite)).parquet(staged)
+    rows = spark.read.parquet(staged)
+    blocks = rows.groupBy("file_name", "block").agg(F.min("id").alias("first"), F.count("*").alias("n"))
+    earlier = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = blocks.select("file_name", "block", (
+        F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("first") + 1).alias("shift"))
+    return rows.join(offsets, ["file_name", "block"]).select(
+        "file_name", (F.col("id") + F.col("shift")).alias("line_number"), "line")
+
+
 def read_part_files(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """All headerless ``part-*`` CSV files under ``path`` bound by position to ``schema``.
 

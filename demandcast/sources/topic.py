@@ -27,6 +27,10 @@ MESSAGE_SCHEMA = T.StructType([
     T.StructField("broker_time_type", T.IntegerType()),
 ])
 
+# The columns of a read from a Kafka topic.
+RECORD_SCHEMA = ("key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, "
+                 "timestampType int")
+
 # Stands after the body when it is parsed, so that text which follows the object shows.
 _END = 7355608
 
@@ -155,6 +159,25 @@ def append_messages(messages: DataFrame, folder: str) -> None:
         .write.mode("append").parquet(folder)
 
 
+def store_records(trips: DataFrame, folder: str, topic: str) -> None:
+    """Write one unkeyed event per trip as stored topic records, in ascending pickup time.
+
+    Each topic partition holds a span of pickup times, and offsets within it ascend.
+    """
+    ordered = (trips.select("pickup_datetime", F.encode(event_json(), "UTF-8").alias("value"))
+               .repartitionByRange("pickup_datetime").sortWithinPartitions("pickup_datetime"))
+    row = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    ordered.select(F.lit(None).cast("binary").alias("key"), "value", F.lit(topic).alias("topic"),
+                   F.spark_partition_id().alias("partition"), row.alias("offset"),
+                   F.current_timestamp().alias("timestamp"), F.lit(0).alias("timestampType")) \
+        .write.mode("errorifexists").parquet(folder)
+
+
+def read_record_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages of a folder of stored topic records, as a stream."""
+    return from_kafka_columns(spark.readStream.schema(RECORD_SCHEMA).parquet(folder))
+
+
 def publish_to_kafka(values: DataFrame, brokers: str, topic: str) -> None:
     """Write ``value`` (and a null ``key``) rows to a Kafka topic."""
     (values.select(F.lit(None).cast("binary").alias("key"), F.col("value"))
