@@ -1,11 +1,10 @@
 """SimHash fingerprints of documents, and all pairs of them within a Hamming radius.
 
 Every pair of neighbouring words votes with its count on each bit of the fingerprint,
-for or against by the bits of its own hash. Similar texts differ in few bits. To
-find all fingerprints within a radius, the bits are cut into two blocks more than the
-radius: two fingerprints that near agree on at least two whole blocks. A table for
-each block, keyed by its bits, brings every such pair together, and where too many
-share a block, tables for each two blocks do.
+for or against by the bits of its own hash. Similar texts differ in few bits. Two
+fingerprints of four words of 64 bits that differ in at most 31 bits have a word with
+at most 7 differences, and so a byte of that word in common. A table for each byte
+brings every such pair together, and one look at the word tells nearly all others apart.
 """
 
 from __future__ import annotations
@@ -23,10 +22,11 @@ from pyspark.sql import functions as F
 from demandcast.llm.common import (BASE, byte_buffer, group_bounds, mixed, read_table, saved, slices, whole_groups,
                                    word_hashes, words)
 
-#: Bits of a fingerprint, and the Hamming radius within which fingerprints count as near.
-BITS, RADIUS, BLOCKS = 256, 6, 8
-#: Fingerprints that share a block before the table is keyed by a second block as well.
-BLOCK_ROWS = 500
+#: Bits of a fingerprint, and the Hamming radius within which fingerprints count as near. Texts that share
+#: 80% of their five-word shingles differ in about 30 bits at most.
+BITS, RADIUS = 256, 31
+#: Fingerprints that are compared with ``TILE_ROWS`` others at once.
+BLOCK_ROWS, TILE_ROWS = 64, 2048
 #: Documents in a range of ids, which one task reads in order, and ranges at most.
 RANGE_DOCUMENTS, RANGES = 5_000, 4096
 
@@ -145,50 +145,52 @@ def edited_fingerprints(docs: DataFrame, range_documents: int = RANGE_DOCUMENTS)
 def near_fingerprints(fingerprints: DataFrame, radius: int = RADIUS, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """How many other fingerprints each distinct one (fingerprint, in hex) has within ``radius`` bits.
 
-    Exact for a radius of up to ``BLOCKS`` - 2. A pair counts in the table of the first
-    blocks it agrees on, so none counts twice and no pair is ever written out. Those
-    without a near one are left out.
+    Exact for a radius of up to 31. A pair counts in the table of one byte only: the first
+    in common in the first word with few differences. So none counts twice and no pair is
+    ever written out. Those without a near one are left out.
     """
-    if not 0 <= radius <= BLOCKS - 2:
-        raise ValueError(f"radius must be from 0 to {BLOCKS - 2}, not {radius}")
-    width = BITS // 4 // BLOCKS
+    if not 0 <= radius < BITS // 8:
+        raise ValueError(f"radius must be from 0 to {BITS // 8 - 1}, not {radius}")
+    limit = radius // (BITS // 64)
     distinct = fingerprints.select("fingerprint").where("fingerprint is not null").distinct()
-    block = lambda k: F.substring("fingerprint", k * width + 1, width)
-    single = saved(distinct.select("fingerprint", F.explode(F.array(*(
-        F.struct(F.lit(k).alias("first"), F.lit(-1).alias("second"), block(k).alias("bits"))
-        for k in range(BLOCKS)))).alias("t")).select("fingerprint", "t.*"), "block-table")
-    sizes = single.groupBy("first", "bits").count().where("count > 1")
-    shared = single.join(sizes, ["first", "bits"])
-    double = shared.where(F.col("count") > block_rows).select("fingerprint", F.explode(F.filter(F.array(*(
-        F.struct("first", F.lit(k).alias("second"), F.concat("bits", block(k)).alias("bits"))
-        for k in range(1, BLOCKS))), lambda t: t["second"] > t["first"])).alias("t")).select("fingerprint", "t.*")
-    tables = (shared.where(F.col("count") <= block_rows).drop("count").unionByName(double)
-              .withColumn("key", F.xxhash64("first", "second", "bits")))
+    tables = distinct.select(F.unhex("fingerprint").alias("code"), F.explode(F.array(*(
+        F.conv(F.substring("fingerprint", 2 * k + 1, 2), 16, 10).cast("int") + 256 * k
+        for k in range(BITS // 8)))).alias("key"))
+
+    def pairs(codes: np.ndarray, place: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Numbers of the near ones among ``codes``, which have the byte at ``place`` in common."""
+        at, byte = divmod(place, 8)
+        word = np.ascontiguousarray(codes[:, at])
+        for top in range(0, len(word), block_rows):
+            for left in range(top, len(word), TILE_ROWS):
+                few = np.bitwise_count(word[top:top + block_rows, None] ^ word[left:left + TILE_ROWS]) <= limit
+                a, b = np.divmod(np.flatnonzero(few), few.shape[1])
+                a, b = a + top, b + left
+                a, b = a[a < b], b[a < b]
+                if len(a):
+                    apart = codes[a] ^ codes[b]
+                    bits = np.bitwise_count(apart)
+                    same = np.ascontiguousarray(apart[:, at]).view(np.uint8).reshape(-1, 8) == 0
+                    here = ((bits.sum(axis=1) <= radius) & ((bits <= limit).argmax(axis=1) == at)
+                            & (same.argmax(axis=1) == byte))
+                    yield a[here], b[here]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "key", 1 << 20):
-            codes = np.array([bytes.fromhex(f) for f in table.column("fingerprint").to_pylist()], dtype=f"V{BITS // 8}")
-            codes = codes.view(np.uint32).reshape(-1, BLOCKS)
-            first, second = table.column("first").to_numpy(), table.column("second").to_numpy()
-            bounds = group_bounds(table.column("key").to_numpy())
+            codes = byte_buffer(table.column("code"))[0].view(np.uint64).reshape(-1, BITS // 64)
+            keys = table.column("key").to_numpy()
+            bounds = group_bounds(keys)
             near = np.zeros(len(codes), dtype=np.int64)
             for lo, hi in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
-                for k in range(lo, hi - 1):
-                    apart = codes[k + 1:hi] ^ codes[k]
-                    same = apart == 0
-                    here = same.argmax(axis=1) == first[lo]
-                    if second[lo] >= 0:
-                        same[:, first[lo]] = False
-                        here &= same[:, second[lo]] & (same.argmax(axis=1) == second[lo])
-                    here &= np.bitwise_count(apart).sum(axis=1) <= radius
-                    near[k] += here.sum()
-                    near[k + 1:hi] += here
+                for a, b in pairs(codes[lo:hi], int(keys[lo]) // 256):
+                    near[lo:hi] += np.bincount(a, minlength=hi - lo) + np.bincount(b, minlength=hi - lo)
             found = np.flatnonzero(near)
-            yield pa.record_batch([table.column("fingerprint").take(pa.array(found)).combine_chunks(),
-                                   pa.array(near[found])], ["fingerprint", "near"])
+            yield pa.record_batch([table.column("code").take(pa.array(found)).combine_chunks(),
+                                   pa.array(near[found])], ["code", "near"])
 
-    return (tables.repartition("key").sortWithinPartitions("key").mapInArrow(count, "fingerprint string, near long")
-            .groupBy("fingerprint").agg(F.sum("near").alias("near")))
+    return (tables.repartition("key").sortWithinPartitions("key").mapInArrow(count, "code binary, near long")
+            .groupBy("code").agg(F.sum("near").alias("near"))
+            .select(F.lower(F.hex("code")).alias("fingerprint"), "near"))
 
 
 def fingerprinted_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -150,6 +150,35 @@ def test_near_fingerprints_equal_brute_force(spark, block_rows):
     assert [got.get(c.hex(), 0) for c in codes] == near.tolist()
 
 
+def test_edited_texts_are_near(spark):
+    draw = random.Random(5)
+    vocabulary = ["".join(draw.choice("abcdefgh") for _ in range(6)) for _ in range(2000)]
+    texts = []
+    for _ in range(40):  # made up: random words, and a copy with two of 200 words changed
+        words = draw.choices(vocabulary, k=200)
+        texts.append(" ".join(words))
+        for at in draw.sample(range(200), 2):
+            words[at] = "changed"
+        texts.append(" ".join(words))
+    codes = [f.tobytes().hex() for f in fingerprints.simhashes([t.encode() for t in texts])]
+    near = fingerprints.near_fingerprints(spark.createDataFrame([(c,) for c in codes], "fingerprint string"))
+    assert {r.fingerprint: r.near for r in near.collect()} == dict.fromkeys(codes, 1)
+
+
+@pytest.mark.parametrize("block_rows", [64, 3])
+def test_near_fingerprints_equal_brute_force_up_to_the_radius(spark, block_rows):
+    draw = np.random.default_rng(2)
+    base = np.unpackbits(draw.integers(0, 256, (4, 32), dtype=np.uint8), axis=1)
+    table = base[draw.integers(0, 4, 300)]
+    for one in table:
+        one[draw.choice(256, draw.integers(0, 30), replace=False)] ^= 1
+    table = np.unique(np.packbits(table, axis=1), axis=0)
+    near = (np.bitwise_count(table[:, None] ^ table).sum(2) <= fingerprints.RADIUS).sum(1) - 1
+    df = spark.createDataFrame([(c.tobytes().hex(),) for c in table], "fingerprint string")
+    got = {r.fingerprint: r.near for r in fingerprints.near_fingerprints(df, block_rows=block_rows).collect()}
+    assert [got.get(c.tobytes().hex(), 0) for c in table] == near.tolist()
+
+
 def test_empty_tables(docs):
     none = docs.where("false")
     assert repeats.measure_repeats(none, LENGTH).count() == 0
