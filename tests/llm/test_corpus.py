@@ -134,6 +134,30 @@ def test_quoted_terms_count_less():
     assert plain == 1.0 and quoted == toxicity.QUOTED
 
 
+def test_misspelled_terms_are_found():
+    """The misspellings are made up for the test."""
+    words = ["moron", "clown", "loser", "pathetic", "idiot"]
+    automaton = toxicity.LexiconAutomaton(["moro*", "clow*", "lose*", "path*", "idio*", *words], frozenset({"closer"}), True)
+    for word in ["morron", "clwon", "lozer", "patetic", "idi0t"]:
+        assert toxicity.document_hits(automaton, f"you {word} there", {}) == (0.0, 1.0), word
+    assert toxicity.document_hits(automaton, "come closer", {}) == (0.0, 0.0)
+
+
+def test_held_out_documents_with_misspelled_terms(spark):
+    data = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    texts = spark.read.parquet(f"{data}/documents.parquet").select("doc_id", "text")
+    labels = spark.read.parquet(f"{data}/labels.parquet")
+    model = toxicity.fit_toxicity(texts, labels.where(~held_out))
+    new = texts.join(labels.where(held_out & F.col("toxic").isin(0, 1)), "doc_id").select("doc_id", "text", "toxic")
+    # Made up for the test: every insult has an x too many.
+    insult = r"(?i)\b(idi|mor|clo|los|pat)(?=(?:ot|on|wn|er|hetic)\b)"
+    misspelled = new.where(F.col("text").rlike(insult)).withColumn("text", F.regexp_replace("text", insult, "$1x"))
+    share = lambda df: toxicity.score_toxicity(df, model).select(F.avg((F.col("predicted") == F.col("toxic")).cast("int"))).first()[0]
+    assert misspelled.count() > 20 and share(misspelled) > 0.9
+    assert share(new) > 0.93
+
+
 def test_toxicity_and_language_on_held_out_documents(spark):
     data = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     labels = spark.read.parquet(f"{data}/labels.parquet").where("toxic is not null")
