@@ -1,9 +1,9 @@
 """Find licence notices in texts by word-bigram overlap with known templates.
 
-Every line of a text is normalised and compared with the templates by the Dice
-coefficient of their sets of word bigrams. Two sets can only be alike if their sizes
-are, so a line meets the templates of similar size alone. All steps are built-in
-Spark functions: the few template bigrams are joined to the bigrams of the lines.
+A text is read as one run of normalised words, across line ends. Wherever a telltale word
+of a template stands, the words around it that would make up the notice are compared with
+the template by the Dice coefficient of their sets of word bigrams. Of notices that overlap,
+the one that shares most with its template stays. All steps are built-in Spark functions.
 """
 
 from __future__ import annotations
@@ -17,8 +17,30 @@ from pyspark.sql import functions as F
 
 from demandcast.llm.common import read_table
 
-#: Short notices by SPDX identifier (or the usual name where there is none).
+_MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
+documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to
+whom the Software is furnished to do so, subject to the following conditions: The above copyright notice and this permission
+notice shall be included in all copies or substantial portions of the Software. THE SOFTWARE IS PROVIDED "AS IS", WITHOUT
+WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A
+PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES
+OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE
+SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
+_BSD = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
+following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of
+conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this
+list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution."""
+_BSD_3 = """ 3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote
+products derived from this software without specific prior written permission."""
+_ISC = """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby
+granted, provided that the above copyright notice and this permission notice appear in all copies."""
+
+#: Notices and licence texts by SPDX identifier (or the usual name where there is none).
 TEMPLATES = [
+    ("MIT", _MIT),
+    ("BSD-2-Clause", _BSD),
+    ("BSD-3-Clause", _BSD + _BSD_3),
+    ("ISC", _ISC),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file "
                    "except in compliance with the License."),
@@ -48,12 +70,20 @@ TEMPLATES = [
 ]
 #: Least Dice coefficient of a match.
 THRESHOLD = 0.8
+#: A phrase of so few words is a notice only where it ends a sentence or a line.
+PHRASE = 3
 
 
 def normalised_words(text: F.Column) -> F.Column:
-    """Lower-case words of letters and digits; a version number stays one word."""
-    cleaned = F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}.]+|\.(?!\p{N})", " ")
-    return F.split(F.trim(cleaned), " +")
+    """Lower-case words of letters and digits; a version number stays one word. The last of a sentence ends in ``|``."""
+    marked = F.regexp_replace(F.concat(F.lower(text), F.lit(".")), r"[\s\p{P}&&[^|]]*[.;:!?](?=\s|$)", "| ")
+    cleaned = F.regexp_replace(marked, r"[^\p{L}\p{N}.|]+|\.(?!\p{N})", " ")
+    return F.filter(F.split(F.trim(cleaned), " +"), lambda w: w.rlike(r"[\p{L}\p{N}]"))
+
+
+def _plain(words: F.Column) -> F.Column:
+    """The words without the marks of sentence ends."""
+    return F.transform(words, lambda w: F.replace(w, F.lit("|"), F.lit("")))
 
 
 def _bigrams(words: F.Column) -> F.Column:
@@ -84,36 +114,56 @@ def telltale_words(templates: list[tuple[str, str]], threshold: float) -> list[s
 
 def licence_notices(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES,
                     threshold: float = THRESHOLD) -> DataFrame:
-    """Every line of ``docs`` (doc_id, text) that is a licence notice: doc_id, line, licence, score.
+    """Every licence notice in ``docs`` (doc_id, text): doc_id, the line it begins in, licence, score.
 
-    line counts from 0. Of several templates the most alike is named, of equals the
-    first by name. A null or empty text has no notice. Repeated rows count once.
+    line counts from 0; it has several rows if notices of several licences begin in it. A
+    null or empty text has no notice. Repeated rows count once.
     """
     spark = docs.sparkSession
-    known = (spark.createDataFrame([(k, *t) for k, t in enumerate(templates)],
-                                   "template int, licence string, notice string")
-             .withColumn("parts", _bigrams(normalised_words(F.col("notice"))))
-             .select("template", "licence", F.size("parts").alias("asked"), F.explode("parts").alias("part")))
-    # Dice >= t needs sizes within a factor of (2 - t) / t.
-    spread = (2 - threshold) / threshold
-    largest = int(max(len(notice.split()) for _, notice in templates) * spread) + 1
     telling = telltale_words(templates, threshold)
-    holds = lambda text: reduce(or_, (F.contains(F.lower(text), F.lit(word)) for word in telling))
-    lines = (docs.where(holds(F.col("text"))).select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "row"))
-             .where(holds(F.col("row"))))
-    # A line has at least one letter per word: spaces tell long lines before they are normalised.
-    short = lines.where(F.length("row") - F.length(F.replace("row", F.lit(" "))) <= 2 * largest)
-    parts = (short.select("doc_id", "line", _bigrams(normalised_words(F.col("row"))).alias("parts"))
-             .select("doc_id", "line", F.size("parts").alias("own"), F.explode("parts").alias("part"))
-             .where(F.col("own") <= largest))
-    alike = (F.col("own") <= spread * F.col("asked")) & (F.col("asked") <= spread * F.col("own"))
-    shared = parts.join(F.broadcast(known), "part").where(alike).distinct()
-    scores = (shared.groupBy("doc_id", "line", "own", "asked", "licence", "template").count()
-              .withColumn("score", 2 * F.col("count") / (F.col("own") + F.col("asked")))
-              .where(F.col("score") >= threshold))
-    best = F.min(F.struct((-F.col("score")).alias("score"), "licence"))
-    return scores.groupBy("doc_id", "line").agg(best.alias("best")).select(
-        "doc_id", "line", F.col("best.licence").alias("licence"), (-F.col("best.score")).alias("score"))
+    notices = (spark.createDataFrame([(k, *t) for k, t in enumerate(templates)], "template int, licence string, notice string")
+               .select("licence", _plain(normalised_words(F.translate("notice", "\n", " "))).alias("asked")).collect())
+    # A notice with words added or left out is longer or shorter than its template.
+    known = [(n.licence, n.asked, word, at, span) for n in notices for at, word in enumerate(n.asked)
+             if any(t in word for t in telling)
+             for span in sorted({len(n.asked) + d * max(1, len(n.asked) // 8) for d in (-1, 0, 1)}) if span > 1]
+    table = (spark.createDataFrame(known, "licence string, asked array<string>, word string, offset int, span int")
+             .withColumn("asked_parts", _bigrams(F.col("asked"))))
+    reach = max(row[-1] for row in known)
+    anchors = sorted({row[2] for row in known})
+
+    text = F.lower("text")
+    lines = (docs.where(reduce(or_, (F.contains(text, F.lit(word)) for word in telling)))
+             .select("doc_id", F.xxhash64("text").alias("copy"),
+                     F.transform(F.split("text", "\n"), normalised_words).alias("lines")))
+    words = lines.select("doc_id", "copy", F.flatten("lines").alias("words"), F.flatten(F.transform(
+        "lines", lambda line, k: F.array_repeat(k, F.size(line)))).alias("numbers"))
+    places = words.withColumn("places", F.filter(
+        F.transform(_plain(F.col("words")), lambda w, k: F.when(w.isin(anchors), F.struct(w.alias("word"), k.alias("at")))),
+        lambda p: p.isNotNull()))
+    first = lambda p: F.greatest(p["at"] - reach, F.lit(0))
+    around = places.where(F.size("places") > 0).select("doc_id", "copy", F.explode(F.transform("places", lambda p: F.struct(
+        p["word"].alias("word"), p["at"].alias("at"), first(p).alias("first"),
+        F.slice("words", first(p) + 1, F.lit(2 * reach)).alias("near"),
+        F.slice("numbers", first(p) + 1, F.lit(reach + 1)).alias("lines")))).alias("p")).select("doc_id", "copy", "p.*")
+    windows = (around.join(F.broadcast(table), "word")
+               .withColumn("start", F.greatest(F.col("at") - F.col("offset"), F.lit(0)))
+               .withColumn("window", F.slice("near", F.col("start") - F.col("first") + 1, F.col("span")))
+               .where((F.size("asked") > PHRASE) | F.element_at("window", -1).endswith("|"))
+               .withColumn("parts", _bigrams(_plain(F.col("window"))))
+               .withColumn("shared", F.size(F.array_intersect("parts", "asked_parts")))
+               .withColumn("score", 2 * F.col("shared") / (F.size("parts") + F.size("asked_parts")))
+               .where(F.col("score") >= threshold))
+    found = F.struct((-F.col("shared")).alias("shared"), (-F.col("score")).alias("score"), "licence", "start",
+                     (F.col("start") + F.size("window")).alias("end"),
+                     F.element_at("lines", F.col("start") - F.col("first") + 1).alias("line"))
+    matches = windows.groupBy("doc_id", "copy").agg(F.sort_array(F.collect_set(found)).alias("found"))
+    overlap = lambda a, b: (a["start"] < b["end"]) & (b["start"] < a["end"])
+    best = F.aggregate("found", F.slice("found", 1, 0), lambda kept, new: F.when(
+        F.exists(kept, lambda old: overlap(old, new)), kept).otherwise(F.concat(kept, F.array(new))))
+    return (matches.select("doc_id", F.explode(best).alias("n"))
+            .groupBy("doc_id", F.col("n.line").alias("line"), F.col("n.licence").alias("licence"))
+            .agg((-F.min("n.score")).alias("score")))
 
 
 def licensed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

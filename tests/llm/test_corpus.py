@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import textwrap
 from collections import Counter
 
 import numpy as np
@@ -82,6 +83,18 @@ def test_licence_notices_equal_plain_dice(spark):
     assert got == {(0, 1): ("MIT", 1.0), (1, 0): ("CC-BY-NC-4.0", 1.0), (2, 0): ("all-rights-reserved", 1.0)}
 
 
+def test_licence_notices_in_wrapped_and_longer_lines(spark):
+    wrapped = "\n".join(textwrap.wrap(dict(licences.TEMPLATES[:1])["MIT"], 78))
+    bsd = "\n".join(textwrap.wrap("Redistribution and use in source and binary forms, with or without modification, are "
+                                  "permitted provided that the following conditions are met:", 78))
+    texts = ["MIT License\n\nCopyright 2020 Example\n\n" + wrapped, "Some code.\n" + bsd,
+             "Copyright 2020 Example Inc. All rights reserved.", "This article is licensed under CC BY 4.0.",
+             "Released" + " " * 500 + "under the MIT License.", "Licensed under CC BY-SA 4.0. All rights reserved."]
+    got = {(r.doc_id, r.line, r.licence) for r in licences.licence_notices(docs(spark, texts)).collect()}
+    assert got == {(0, 4, "MIT"), (1, 1, "BSD-3-Clause"), (2, 0, "all-rights-reserved"), (3, 0, "CC-BY-4.0"), (4, 0, "MIT"),
+                   (5, 0, "CC-BY-SA-4.0"), (5, 0, "all-rights-reserved")}
+
+
 def test_main_text():
     page = ("<html><head><title>t</title></head><body><nav><a href=/>home</a></nav><div class='cookie notice'>We use cookies</div>"
             "<div id=main><h1>Big &amp; small</h1><p>First   <b>bold</b> words of a long paragraph, with text.</p><script>x<y</script>"
