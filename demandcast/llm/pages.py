@@ -26,14 +26,18 @@ VOID = frozenset("area base br col embed hr img input link meta source track wbr
 #: Elements whose content is not markup.
 RAW = frozenset("script style textarea title noscript template iframe svg".split())
 #: Elements that never hold article text.
-OUTSIDE = RAW | frozenset("head nav header footer aside form button select dialog menu".split())
+OUTSIDE = RAW | frozenset("head nav header footer aside button select dialog menu".split())
 #: Elements that don't end a block of text.
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp rt ruby s "
                    "samp small span strike strong sub sup time tt u var wbr".split())
-#: Words in class, id or role that mark what surrounds an article.
-ROLES = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|"
-                   r"menu|modal|nav\w*|newsletter|notice|popup|promo\w*|related|replies|share|sharing|sidebar|social|"
-                   r"sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
+#: Whole names in class, id or role that mark what mostly surrounds an article. ``has-sidebar`` or ``comments-open`` don't.
+ROLES = re.compile(r"(?<!\S)(?:(?:site|page|main|top|bottom|left|right|global|primary|secondary|cookie|social)[_-])?"
+                   r"(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|menu|modal|nav\w*|"
+                   r"newsletter|notice|popup|promo\w*|related|replies|share|sharing|sidebar|social|sponsor\w*|subscribe|"
+                   r"toolbar|widget)(?:[_-](?:area|banner|bar|box|buttons|form|links|list|menu|notice|posts|section))?(?!\S)",
+                   re.I)
+#: How much the text within such an element counts where it is too long to be left out.
+DOUBT = 0.25
 #: Start tags that end an open element of the same kind.
 CLOSED_BY_NEXT = frozenset("p li dt dd tr td th option".split())
 BLOCK_ENDS_PARAGRAPH = frozenset("address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr "
@@ -43,10 +47,11 @@ BLOCK_ENDS_PARAGRAPH = frozenset("address article aside blockquote div dl fields
 class Node:
     """An element with its counts: characters, tags, and the same within links."""
 
-    __slots__ = ("name", "parent", "parts", "skip", "chars", "tags", "link_chars", "link_tags", "density", "total")
+    __slots__ = ("name", "parent", "parts", "skip", "marked", "trust", "chars", "tags", "link_chars", "link_tags", "density", "total")
 
-    def __init__(self, name: str, parent: Node | None, skip: bool = False):
-        self.name, self.parent, self.skip = name, parent, skip
+    def __init__(self, name: str, parent: Node | None, skip: bool = False, marked: bool = False):
+        self.name, self.parent, self.skip, self.marked = name, parent, skip, marked
+        self.trust = min(parent.trust if parent else 1.0, DOUBT if marked and name != "form" else 1.0)
         self.parts: list[Node | str] = []
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = self.total = 0.0
@@ -84,7 +89,7 @@ def parse(page: str) -> Node:
                     here = node.parent
                 node = node.parent
         roles = " ".join(v.strip("\"'") for v in ATTRIBUTES.findall(match[3])) if "=" in match[3] else ""
-        child = Node(name, here, name in OUTSIDE or bool(roles and ROLES.search(roles)))
+        child = Node(name, here, name in OUTSIDE, name == "form" or bool(roles and ROLES.search(roles)))
         here.parts.append(child)
         if name not in VOID and not match[3].rstrip().endswith("/"):
             here = child
@@ -103,6 +108,50 @@ def _in_order(root: Node) -> list[Node]:
     return found
 
 
+def _marked_below(node: Node) -> list[Node]:
+    """The nearest marked elements within a node."""
+    found, stack = [], [node]
+    while stack:
+        for part in stack.pop().parts:
+            if isinstance(part, Node) and not part.skip:
+                (found if part.marked else stack).append(part)
+    return found
+
+
+def skip_surroundings(root: Node) -> None:
+    """Skip marked elements and forms that hold less unlinked text than there is outside of all such elements.
+
+    One that holds more may be a container of the article itself; what is marked within it is judged in turn.
+    Where a page has an article or main element, only what surrounds it or stands in it can be such a container.
+    """
+    marked = _marked_below(root)
+    if not marked:
+        return
+    nodes = _in_order(root)
+    told: set[int] = set()  # article and main elements with all that surrounds them and stands in them
+    for node in nodes:
+        if node.name in ("article", "main"):
+            above: Node | None = node
+            while above and id(above) not in told:
+                told.add(id(above))
+                above = above.parent
+    within: set[int] = set()
+    for node in nodes:
+        if node.name in ("article", "main") or id(node.parent) in within:
+            within.add(id(node))
+    told |= within
+    for node in reversed(nodes):
+        node.chars = 0 if node.skip or node.name == "a" else sum(
+            part.chars if isinstance(part, Node) else len("".join(part.split())) for part in node.parts)
+    rest = root.chars - sum(node.chars for node in marked)
+    while marked:
+        for node in marked:
+            node.skip = not node.chars or node.chars < rest or bool(told) and id(node) not in told
+        kept = [node for node in marked if not node.skip]
+        marked = [inner for node in kept for inner in _marked_below(node)]
+        rest += sum(node.chars for node in kept) - sum(node.chars for node in marked)
+
+
 def weigh(root: Node) -> list[Node]:
     """Set every node's density and the sum over its children, and return the nodes."""
     nodes = _in_order(root)
@@ -119,7 +168,7 @@ def weigh(root: Node) -> list[Node]:
             plain, linked = max(1, node.chars - node.link_chars), max(1, node.link_chars)
             base = math.log(node.chars / plain * node.link_chars + body * node.chars + math.e)
             ratio = node.chars / linked * max(1, node.tags) / max(1, node.link_tags)
-            node.density = node.chars / max(1, node.tags) * max(0.0, math.log(max(1.0, ratio)) / base)
+            node.density = node.trust * node.chars / max(1, node.tags) * max(0.0, math.log(max(1.0, ratio)) / base)
         node.total = sum(c.density for c in node.parts if isinstance(c, Node))
     return nodes
 
@@ -127,6 +176,7 @@ def weigh(root: Node) -> list[Node]:
 def main_text(page: str) -> str:
     """The article of a page: one line for each block of text."""
     root = parse(page)
+    skip_surroundings(root)
     nodes = weigh(root)
     hidden: set[int] = set()
     for node in nodes:
@@ -154,7 +204,8 @@ def main_text(page: str) -> str:
     node = best
     while node.parent:  # siblings of the article on the path to the body count if they are dense enough
         for part in node.parent.parts:
-            if isinstance(part, Node) and part.density >= max(threshold, 1.0) and part.link_chars * 3 < part.chars:
+            if (isinstance(part, Node) and part.trust >= best.trust and part.density >= max(threshold, 1.0)
+                    and part.link_chars * 3 < part.chars):
                 chosen.add(id(part))
         node = node.parent
     stack: list[tuple[Node | str | None, bool]] = [(root, False)]

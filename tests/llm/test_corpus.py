@@ -106,6 +106,22 @@ def test_main_text():
     assert pages.main_text("<div>" * 5000 + "deep") == "deep"
 
 
+@pytest.mark.parametrize("start, end", [
+    ("<div class='site-content has-sidebar'>", "</div>"), ("<div class='hentry comments-open'>", "</div>"),
+    ("<form action=/ id=aspnetForm>", "</form>"), ("<div class=widget>", "</div>")])
+def test_containers_of_the_article_are_kept(start, end):
+    article = ["The first paragraph of the article says what happened in the town.", "The second one tells who was there and why."]
+    page = (f"<body>{start}<nav><a href=/>home</a></nav><div id=text><p>{article[0]}</p><p>{article[1]}</p></div>"
+            f"<div class=sidebar><p>Words beside it.</p></div><form><p>Your name</p></form>{end}<footer>foot</footer></body>")
+    assert pages.main_text(page) == "\n".join(article)
+
+
+def test_long_comments_are_not_the_article():
+    article = "<div id=text><p>The first paragraph of the article says what happened.</p><p>The second one tells who was there.</p></div>"
+    comments = "<div class=comment-list>" + "<p>A reader has a lot to say about all of this.</p>" * 4 + "</div>"
+    assert pages.main_text(f"<body>{article}{comments}</body>").count("reader") == 0
+
+
 def test_neighbours_equal_brute_force_on_few_lists(spark):
     draw = np.random.default_rng(4)
     x = draw.normal(size=(300, 8)).astype(np.float32)
