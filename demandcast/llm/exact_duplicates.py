@@ -59,9 +59,10 @@ def equal_texts(docs: DataFrame, widths: list[int] | None = None) -> DataFrame:
     live = level(0).select("row", "doc_id", F.lit(0).cast("long").alias("group_"), "digit")
     ended = []
     for k, width in enumerate(widths):
-        groups = live.groupBy("group_", "digit").agg(
+        # Written first, so that Spark can split the rows of a large group among tasks when they look up theirs.
+        groups = saved(live.groupBy("group_", "digit").agg(
             F.min("row").alias("label"), F.count("*").alias("group_size"), F.max("doc_id").alias("keep_id"),
-            F.max_by("row", "doc_id").alias("keep_row")).where("group_size > 1")
+            F.max_by("row", "doc_id").alias("keep_row")).where("group_size > 1"), "groups")
         shared = saved(live.join(groups, ["group_", "digit"]).select(
             "row", "doc_id", "label", "group_size", "keep_id", F.coalesce("keep_row", "label").alias("keep_row"),
             (F.octet_length("digit") < width).alias("ended")), "shared")
