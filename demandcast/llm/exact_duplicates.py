@@ -71,8 +71,8 @@ def equal_texts(docs: DataFrame, widths: list[int] | None = None) -> DataFrame:
         if not going.take(1):
             break
         # Both sides are sorted whatever their size, so what a run needs grows evenly with the corpus.
-        live = going.select("row", "doc_id", F.col("label").alias("group_")).join(
-            level(k + 1).select("row", "digit").hint("merge"), "row")
+        live = saved(going.select("row", "doc_id", F.col("label").alias("group_")).join(
+            level(k + 1).select("row", "digit").hint("merge"), "row"), "live")
     else:
         raise ValueError(f"a text is longer than the {sum(widths) - 1} bytes that the digits cover")
     return (level(0).select("row", "doc_id", "text_sha256").join(reduce(DataFrame.union, ended), "row", "left").select(

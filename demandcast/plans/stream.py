@@ -21,7 +21,7 @@ from demandcast.sources.csv_files import read_part_files
 from demandcast.sources.tables import load_grid, read_table, table_path
 from demandcast.sources.topic import append_messages, decode, read_message_stream
 from demandcast.session import scratch_dir
-from demandcast.streaming import hourly
+from demandcast.streaming import hourly, late
 from demandcast.streaming.events import decoded, good_events
 from demandcast.streaming.runner import run_stream
 
@@ -151,6 +151,27 @@ def stream_late_data(spark: SparkSession, data_dir: str) -> DataFrame:
     return late_data_by_day(read_table(spark, data_dir, "pickup_messages"))
 
 
+def counts_and_late_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The topic counted hour by hour, one broker-time day a run, with all late events listed.
+
+    Every run resumes from the checkpoint of the day before, as a nightly job would.
+    """
+    work = scratch_dir(spark, "stream-late")
+    day = F.to_date(instant_to_ntz(F.col("broker_time")))
+    read_table(spark, data_dir, "pickup_messages").withColumn("day", day).write.partitionBy("day").parquet(f"{work}/days")
+    messages = spark.read.parquet(f"{work}/days")
+    for row in messages.select("day").distinct().orderBy("day").collect():
+        append_messages(messages.where(F.col("day") == row.day), f"{work}/topic")
+        events = good_events(read_message_stream(spark, f"{work}/topic"), keep=("topic_partition", "msg_offset"))
+        run_stream(late.counts_and_late_events(events), f"{work}/out", f"{work}/out/_chk", conf=late.STATE_CONF)
+    return spark.read.parquet(f"{work}/out")
+
+
+def stream_late_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every event that came after its hour was closed, with the watermark that closed it."""
+    return late.late_events(counts_and_late_by_day(spark, data_dir))
+
+
 def stream_zone_features(spark: SparkSession, data_dir: str, grid_id: int = 1) -> DataFrame:
     """Per fixed-grid zone and emitted hour: pickups and real clock-hour history."""
     g = load_grid(spark, data_dir, grid_id)
@@ -317,6 +338,13 @@ SELECT hour_ts, count(*) FILTER (WHERE NOT dropped) AS counted, count(*) FILTER
        hour_ts + INTERVAL 1 HOUR <= (SELECT max(t) FROM e) - INTERVAL 1 HOUR AS emitted
 FROM x GROUP BY 1"""
 
+STREAM_LATE_EVENTS_SQL = f"""
+WITH e AS (SELECT *, (broker_time AT TIME ZONE 'UTC')::DATE AS batch_day FROM ({_GOOD})),
+w AS (SELECT batch_day, max(max(t)) OVER (ORDER BY batch_day ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+             - INTERVAL 1 HOUR AS watermark FROM e GROUP BY 1)
+SELECT topic_partition, msg_offset, t AS pickup_datetime, date_trunc('hour', t) AS hour_ts, watermark
+FROM e JOIN w USING (batch_day) WHERE date_trunc('hour', t) + INTERVAL 1 HOUR <= watermark"""
+
 STREAM_RESTART_SQL = f"""
 WITH e AS (SELECT t, (broker_time AT TIME ZONE 'UTC') < TIMESTAMP '2022-01-16 00:00:00' AS first_run
            FROM ({_GOOD})),

@@ -31,8 +31,9 @@ MESSAGE_SCHEMA = T.StructType([
 RECORD_SCHEMA = ("key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, "
                  "timestampType int")
 
-# Stands after the body when it is parsed, so that text which follows the object shows.
-_END = 7355608
+# What is read of a message body and of the mark behind it. Other fields are skipped, repeated ones included.
+_BODY_SCHEMA = "array<struct<pickup_datetime variant, pickup_latitude variant, pickup_longitude variant, end string>>"
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def value_text(value: Column | str = "msg_value") -> Column:
@@ -49,25 +50,28 @@ def decode(messages: DataFrame, value: Column | str = "msg_value", keep: tuple =
     (the JSON numbers when the body is an object) and ``reason`` ('not_json',
     'no_time', or null for a good message).
     """
-    staged = messages.select(*keep, value_text(value).alias("value_text"))
-    whole = F.concat(F.lit("["), F.when(F.is_valid_utf8("value_text"), F.col("value_text")), F.lit(f",{_END}]"))
+    # The body is read as the first item of a list. A second item with the body's own checksum
+    # shows that nothing else followed the object; no body can hold its own.
+    staged = messages.select(*keep, value_text(value).alias("value_text")).withColumn("_end", F.sha2("value_text", 256))
+    whole = F.concat(F.lit("["), F.when(F.is_valid_utf8("value_text"), F.col("value_text")),
+                     F.lit(',{"end":"'), "_end", F.lit('"}]'))
     # The explode keeps the optimizer from repeating the parse in every expression and filter.
-    parsed = staged.select("*", F.explode(F.array(F.try_parse_json(whole))).alias("_body"))
-    part = lambda path, kind: F.try_variant_get("_body", path, kind)
-    kind = lambda path: F.coalesce(F.schema_of_variant(part(path, "variant")), F.lit(""))
+    parsed = staged.select("*", F.explode(F.array(F.from_json(whole, _BODY_SCHEMA, _STRICT_JSON))).alias("_items"))
+    body, after = F.get("_items", F.lit(0)), F.get("_items", F.lit(1))
 
-    def number(path: str) -> Column:
-        return F.when(kind(path).rlike("^(BIGINT|DECIMAL|DOUBLE|FLOAT)"), part(path, "double"))
+    def typed(name: str, kinds: str, to: str) -> Column:
+        return F.when(F.schema_of_variant(body[name]).rlike(f"^({kinds})"), F.try_variant_get(body[name], "$", to))
 
-    is_obj = F.coalesce(kind("$[0]").startswith("OBJECT") & (part("$[1]", "int") == _END), F.lit(False))
-    flagged = parsed.select("*", is_obj.alias("_is_obj"),
-                            parse_event_time(part("$[0].pickup_datetime", "string")).alias("_time"))
+    number = lambda name: typed(name, "BIGINT|DECIMAL|DOUBLE|FLOAT", "double")
+    is_obj = body.isNotNull() & F.coalesce(after["end"] == F.col("_end"), F.lit(False))
+    flagged = parsed.select("*", F.coalesce(is_obj, F.lit(False)).alias("_is_obj"),
+                            parse_event_time(typed("pickup_datetime", "STRING", "string")).alias("_time"))
     good = F.col("_is_obj") & F.col("_time").isNotNull()
     return flagged.select(
         *keep, "value_text", good.alias("good"),
         F.when(good, F.col("_time")).alias("pickup_datetime"),
-        F.when(F.col("_is_obj"), number("$[0].pickup_latitude")).alias("pickup_latitude"),
-        F.when(F.col("_is_obj"), number("$[0].pickup_longitude")).alias("pickup_longitude"),
+        F.when(F.col("_is_obj"), number("pickup_latitude")).alias("pickup_latitude"),
+        F.when(F.col("_is_obj"), number("pickup_longitude")).alias("pickup_longitude"),
         F.when(~F.col("_is_obj"), "not_json").when(~good, "no_time").alias("reason"))
 
 

@@ -96,4 +96,4 @@ def test_bodies_are_judged_part_by_part(spark):
     decoded = decode(_messages(spark, list(cases), 0), keep=("msg_offset",))
     assert [(r.reason, r.pickup_latitude) for r in decoded.orderBy("msg_offset").collect()] == list(cases.values())
     plan = decoded.where("good")._jdf.queryExecution().optimizedPlan().toString()
-    assert plan.count("parseJson") + plan.count("parse_json") == 1
+    assert plan.lower().count("from_json") == 1
