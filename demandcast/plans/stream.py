@@ -160,10 +160,13 @@ def counts_and_late_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     day = F.to_date(instant_to_ntz(F.col("broker_time")))
     read_table(spark, data_dir, "pickup_messages").withColumn("day", day).write.partitionBy("day").parquet(f"{work}/days")
     messages = spark.read.parquet(f"{work}/days")
-    for row in messages.select("day").distinct().orderBy("day").collect():
-        append_messages(messages.where(F.col("day") == row.day), f"{work}/topic")
+    days = [row.day for row in messages.select("day").distinct().orderBy("day").collect()]
+    for day in days:
+        append_messages(messages.where(F.col("day") == day), f"{work}/topic")
         events = good_events(read_message_stream(spark, f"{work}/topic"), keep=("topic_partition", "msg_offset"))
-        run_stream(late.counts_and_late_events(events), f"{work}/out", f"{work}/out/_chk", conf=late.STATE_CONF)
+        # An hour that closes with a day's last event may be written the day after, except on the last day.
+        conf = late.STATE_CONF | {"spark.sql.streaming.noDataMicroBatches.enabled": str(day == days[-1]).lower()}
+        run_stream(late.counts_and_late_events(events), f"{work}/out", f"{work}/out/_chk", conf=conf)
     return spark.read.parquet(f"{work}/out")
 
 

@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from demandcast.functions.calendar import hour_floor, instant_to_ntz
-from demandcast.streaming.hourly import WATERMARK
 
+#: How long an hour waits for its events.
+WATERMARK = "1 hour"
 #: Settings of a query with such state.
 STATE_CONF = {"spark.sql.streaming.stateStore.providerClass":
               "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"}

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections import Counter
+import datetime as dt
 
-from demandcast.sources.topic import append_messages, read_message_stream
+from demandcast.plans import stream
+from demandcast.sources.topic import MESSAGE_SCHEMA, append_messages, read_message_stream
 from demandcast.streaming import late
 from demandcast.streaming.events import good_events
 from demandcast.streaming.runner import run_stream
+from support import assert_same_rows, duck
 from test_streaming import _event, _messages
 
 
@@ -29,3 +31,18 @@ def test_every_event_is_counted_or_listed(spark, tmp_path):
               for r in late.late_events(written).orderBy("msg_offset").collect()]
     assert listed == [(5, "00:59", "00:00", "01:00"), (7, "00:10", "00:00", "01:00"), (13, "01:20", "01:00", "03:10"),
                       (14, "02:59", "02:00", "03:10")]
+
+
+def test_a_week_of_daily_runs(spark, tmp_path):
+    days = [["00:10", "00:50", "02:00"], ["00:59", "01:00", "00:10", "02:30"], ["01:10", "04:10"], ["01:20", "02:59", "09:00"]]
+    rows = _messages(spark, [_event(t) for times in days for t in times], 0).collect()
+    first = dt.datetime(2022, 1, 1, 12, tzinfo=dt.timezone.utc)
+    sent = [first + dt.timedelta(days=k) for k, times in enumerate(days) for _ in times]
+    messages = spark.createDataFrame([(*r[:5], t, r[6]) for r, t in zip(rows, sent)], MESSAGE_SCHEMA)
+    messages.coalesce(1).write.parquet(str(tmp_path / "pickup_messages.parquet"))
+    written = stream.counts_and_late_by_day(spark, str(tmp_path))
+    con = duck(str(tmp_path))
+    con.execute(f"CREATE OR REPLACE VIEW pickup_messages AS SELECT * FROM read_parquet('{tmp_path}/pickup_messages.parquet/*.parquet')")
+    assert assert_same_rows(late.late_events(written), con, stream.STREAM_LATE_EVENTS_SQL) == 4
+    closed = f"SELECT hour_ts, counted FROM ({stream.STREAM_LATE_DATA_SQL}) WHERE emitted"
+    assert assert_same_rows(late.hour_counts(written), con, closed) == 4
