@@ -57,17 +57,18 @@ def area_cells(areas: DataFrame, grid: Grid) -> DataFrame:
 
 
 def assign_areas(points: DataFrame, areas: DataFrame, grid: Grid, lat: str = "pickup_latitude",
-                 lon: str = "pickup_longitude") -> DataFrame:
+                 lon: str = "pickup_longitude", keep_outside: bool = False) -> DataFrame:
     """``points`` that lie in an area, with its area_id, area_name and borough.
 
-    A point in several areas belongs to the one with the smallest area_id.
+    A point in several areas belongs to the one with the smallest area_id. With ``keep_outside``
+    the other points stay too, with nulls.
     """
     lookup = replace(grid, lat_bins=LOOKUP_BINS, lon_bins=LOOKUP_BINS)
     placed = _cells(points, lookup, "cell", F.col(lat), F.col(lon))
     holding = F.filter("candidates", lambda area: encloses(area["boundary"], F.col(lat), F.col(lon)))
-    return (placed.join(area_cells(areas, lookup), ["cell_lat", "cell_lon"])
+    return (placed.join(area_cells(areas, lookup), ["cell_lat", "cell_lon"], "left" if keep_outside else "inner")
             .withColumn("_area", F.get(holding, F.lit(0)))
-            .where(F.col("_area").isNotNull())
+            .where(F.col("_area").isNotNull() | F.lit(keep_outside))
             .select(*points.columns, "_area.area_id", "_area.area_name", "_area.borough"))
 
 

@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 
 from demandcast.functions.calendar import hour_floor, instant_to_ntz
 from demandcast.operators import models
+from demandcast.plans.demand import ts_sql
 from demandcast.plans.models import CLOCK_GBT, stored_model
 from demandcast.sources.csv_files import read_part_files
-from demandcast.sources.tables import load_grid, read_table, table_path
+from demandcast.sources.tables import load_grid, read_table, stream_table, table_path
 from demandcast.sources.topic import append_messages, decode, read_message_stream
 from demandcast.session import scratch_dir
 from demandcast.streaming import hourly, late
@@ -212,6 +213,20 @@ def stream_forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return _sink(spark, hourly.forecast_accuracy(good_events(message_stream(spark, data_dir))), "stream-accuracy")
 
 
+def stream_pickup_bursts(spark: SparkSession, data_dir: str, gap: dt.timedelta = dt.timedelta(minutes=10),
+                         grid_id: int = 1) -> DataFrame:
+    """Runs of pickups in a zone without a pause longer than ``gap``, whatever clock hours they cross."""
+    bursts = hourly.pickup_bursts(good_events(message_stream(spark, data_dir)), load_grid(spark, data_dir, grid_id), gap)
+    return _sink(spark, bursts, "stream-bursts")
+
+
+def stream_weather_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each closed hour's pickups with its weather, from the two live streams."""
+    joined = hourly.counts_with_weather(good_events(message_stream(spark, data_dir)),
+                                        stream_table(spark, data_dir, "weather_reports"))
+    return _sink(spark, joined, "stream-weather")
+
+
 def stream_message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bad messages with the reason, routed to a quarantine sink."""
     bad = (decode(message_stream(spark, data_dir), keep=("topic_partition", "msg_offset"))
@@ -329,6 +344,22 @@ SELECT s.hour_ts + INTERVAL 1 HOUR AS hour_ts, predicted_next_hour_pickups AS pr
 FROM ({STREAM_SCORES_SQL}) s LEFT JOIN n ON n.h = s.hour_ts + INTERVAL 1 HOUR
 WHERE s.hour_ts + INTERVAL 2 HOUR <= (SELECT max(t) FROM ({_GOOD})) - INTERVAL 1 HOUR"""
 
+STREAM_PICKUP_BURSTS_SQL = _ZONE_COUNTS[:_ZONE_COUNTS.rindex(",\nc AS")] + f""",
+s AS (SELECT *, coalesce(t > lag(t) OVER o + INTERVAL 10 MINUTE, true)::INT AS new FROM z WINDOW o AS (PARTITION BY zone_id ORDER BY t)),
+b AS (SELECT *, sum(new) OVER (PARTITION BY zone_id ORDER BY t) AS burst FROM s)
+SELECT zone_id, min(t) AS burst_start, max(t) AS burst_end, count(*) AS pickups FROM b GROUP BY zone_id, burst
+HAVING max(t) + INTERVAL 10 MINUTE <= (SELECT max(t) FROM ({_GOOD})) - INTERVAL 1 HOUR"""
+
+STREAM_WEATHER_JOIN_SQL = f"""
+WITH r AS (SELECT *, {ts_sql('observed_at')} AS t FROM weather_reports),
+c AS (SELECT * FROM r WHERE t IS NOT NULL QUALIFY row_number() OVER (PARTITION BY t ORDER BY report_id DESC) = 1),
+w AS (SELECT date_trunc('hour', t) AS hour_ts,
+             avg(temperature_c) FILTER (WHERE NOT isnan(temperature_c)) AS temperature_c,
+             sum(precipitation_mm) FILTER (WHERE NOT isnan(precipitation_mm)) AS precipitation_mm,
+             avg(wind_kmh) FILTER (WHERE NOT isnan(wind_kmh)) AS wind_kmh FROM c GROUP BY 1)
+SELECT n.*, temperature_c, precipitation_mm, wind_kmh FROM ({STREAM_HOURLY_COUNTS_SQL}) n LEFT JOIN w USING (hour_ts)
+WHERE hour_ts + INTERVAL 2 HOUR <= (SELECT max(t) FROM c)"""
+
 STREAM_LATE_DATA_SQL = f"""
 WITH e AS (SELECT (broker_time AT TIME ZONE 'UTC')::DATE AS batch_day, t FROM ({_GOOD})),
 d AS (SELECT batch_day, max(t) AS day_max FROM e GROUP BY 1),

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -22,6 +23,24 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def is_single_file(spark: SparkSession, path: str, schema: StructType) -> bool:
+    """True when ``path`` names one Parquet file rather than a folder of them."""
+    files = spark.read.schema(schema).parquet(path).inputFiles()
+    return len(files) == 1 and files[0].rstrip("/").endswith(path.rstrip("/").split("/")[-1])
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table as a stream: the rows that it holds, and those of files added to it later.
+
+    The source watches folders, so a table of a single file is read from its folder by name.
+    """
+    path, schema = table_path(data_dir, name), read_table(spark, data_dir, name).schema
+    if is_single_file(spark, path, schema):
+        folder, file = path.rsplit("/", 1)
+        return spark.readStream.schema(schema).option("pathGlobFilter", file).parquet(folder)
+    return spark.readStream.schema(schema).parquet(path)
+
+
 @dataclass(frozen=True)
 class Grid:
     """A fixed spatial grid: a latitude/longitude box and bin counts per axis."""

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from demandcast.functions.calendar import parse_event_time
+from demandcast.sources.tables import is_single_file
 
 MESSAGE_SCHEMA = T.StructType([
     T.StructField("msg_key", T.BinaryType()),
@@ -110,12 +111,6 @@ def from_kafka_columns(df: DataFrame) -> DataFrame:
                      F.col("timestampType").alias("broker_time_type"))
 
 
-def _is_single_file(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` names one Parquet file rather than a folder of them."""
-    files = spark.read.schema(MESSAGE_SCHEMA).parquet(path).inputFiles()
-    return len(files) == 1 and files[0].rstrip("/").endswith(path.rstrip("/").split("/")[-1])
-
-
 def read_message_stream(spark: SparkSession, path: str | None = None, *, brokers: str | None = None,
                         topic: str | None = None, fmt: str = "parquet",
                         max_files_per_trigger: int | None = None) -> DataFrame:
@@ -139,7 +134,7 @@ def read_message_stream(spark: SparkSession, path: str | None = None, *, brokers
     reader = spark.readStream.schema(MESSAGE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if _is_single_file(spark, path):
+    if is_single_file(spark, path, MESSAGE_SCHEMA):
         folder, name = path.rstrip("/").rsplit("/", 1)
         reader = reader.option("pathGlobFilter", name)
         path = folder

@@ -15,10 +15,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demandcast.functions.calendar import (batch_weekday, hour_floor, instant_to_ntz, ntz_epoch_seconds,
-                                           stream_weekday)
+                                           ntz_to_instant, stream_weekday)
 from demandcast.operators.grid import assign_fixed_grid
 from demandcast.operators.models import predict
 from demandcast.operators.scoring import linear_prediction
+from demandcast.operators.weather import WEATHER_COLUMNS, summed_up, timed_reports
 from demandcast.sources.tables import Grid
 from demandcast.streaming.events import HOUR, window_start_ntz
 
@@ -148,6 +149,42 @@ def forecast_accuracy(events: DataFrame, watermark_hours: int = 1) -> DataFrame:
                            (F.col("predicted") - F.col("actual")).alias("error"))
 
 
+def pickup_bursts(events: DataFrame, grid: Grid, gap: dt.timedelta, watermark_hours: int = 1) -> DataFrame:
+    """Runs of pickups in a fixed-grid zone with no pause longer than ``gap``, each emitted once it is over.
+
+    Returns zone_id, burst_start, burst_end and pickups. A late event can join two open bursts. Event times
+    are whole seconds, so sessions that close a microsecond later also take in an event right at the gap's
+    end; the watermark makes up for that microsecond.
+    """
+    located = F.col("pickup_latitude").isNotNull() & F.col("pickup_longitude").isNotNull()
+    pause = f"{int(gap.total_seconds() * 1_000_000) + 1} microseconds"
+    runs = (assign_fixed_grid(events, grid).withWatermark("event_time", f"{watermark_hours * 3_600_000_000 - 1} microseconds")
+            .groupBy("zone_id", F.session_window("event_time", pause).alias("window"))
+            .agg(F.count_if(located).alias("pickups"), F.max("event_time").alias("_last")))
+    # Events without a point count nowhere, but the watermark follows them; see ``zone_features``.
+    return runs.where("pickups > 0").select("zone_id", window_start_ntz().alias("burst_start"),
+                                            instant_to_ntz(F.col("_last")).alias("burst_end"), "pickups")
+
+
+def counts_with_weather(events: DataFrame, reports: DataFrame, watermark: str = WATERMARK) -> DataFrame:
+    """Each closed hour's pickups with its weather, from a stream of events and one of weather reports.
+
+    Both streams have their own watermark, and an hour closes when the earlier one passes it. They
+    meet in one aggregate by hour, whose state holds a count and the hour's few reports. Report
+    times are read as UTC. Hours without pickups have no row, hours without reports null weather.
+    """
+    report = F.struct("_at", "report_id", *WEATHER_COLUMNS)
+    weather = (timed_reports(reports).withColumn("event_time", ntz_to_instant(F.col("_at"))).withWatermark("event_time", watermark)
+               .select("event_time", report.alias("report")))
+    pickups = events.select("event_time").withWatermark("event_time", watermark)
+    both = pickups.unionByName(weather, allowMissingColumns=True)
+    return (both.groupBy(F.window("event_time", HOUR).alias("window"))
+            .agg(F.count_if(F.col("report").isNull()).alias("pickups"), F.collect_set("report").alias("_reports"))
+            .where("pickups > 0")
+            .select(window_start_ntz().alias("hour_ts"), "pickups", summed_up(F.col("_reports")).alias("_weather"))
+            .select("hour_ts", "pickups", "_weather.*"))
+
+
 def stream_features(counts: DataFrame, *keep: str) -> DataFrame:
     """The streaming scorer's features for each city-wide hour: hour of day,
     weekday numbered Sunday 1 to Saturday 7, and both history features 0.0.

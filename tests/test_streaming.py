@@ -97,3 +97,20 @@ def test_bodies_are_judged_part_by_part(spark):
     assert [(r.reason, r.pickup_latitude) for r in decoded.orderBy("msg_offset").collect()] == list(cases.values())
     plan = decoded.where("good")._jdf.queryExecution().optimizedPlan().toString()
     assert plan.lower().count("from_json") == 1
+
+
+def test_a_late_event_joins_two_bursts(spark, tmp_path):
+    topic, out = str(tmp_path / "topic"), str(tmp_path / "out")
+    grid = Grid(1, "test", 40.5, 41.0, -74.5, -73.5, 2, 2)
+    offset = 0
+    for times in [["08:00", "08:10", "08:21", "08:40", "08:55"], ["08:48", "09:31"], ["12:00"]]:
+        append_messages(_messages(spark, [_event(t) for t in times], offset), topic)
+        offset += len(times)
+        bursts = hourly.pickup_bursts(good_events(read_message_stream(spark, topic)), grid, dt.timedelta(minutes=10))
+        run_stream(bursts, out, f"{out}/_chk")
+        if times[-1] == "09:31":  # the watermark is 08:31, right at the end of the burst at 08:21
+            assert spark.read.parquet(out).count() == 2
+    clock = lambda t: t.strftime("%H:%M")
+    rows = spark.read.parquet(out).orderBy("burst_start").collect()
+    assert [(clock(r.burst_start), clock(r.burst_end), r.pickups) for r in rows] == [
+        ("08:00", "08:10", 2), ("08:21", "08:21", 1), ("08:40", "08:55", 3), ("09:31", "09:31", 1)]
