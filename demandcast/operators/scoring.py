@@ -106,3 +106,46 @@ def score_with_predictor(df: DataFrame, predictor, columns=FEATURE_COLUMNS,
 
     packed = F.struct(*[F.col(c).cast("double").alias(c) for c in columns])
     return df.withColumn(output, _predict(packed))
+
+
+#: Rows within which a feature's values are shuffled, and how many shuffled rows each such group scores at least.
+SHUFFLE_ROWS, SHUFFLED_SCORES = 1000, 65_536
+
+
+def permutation_importance(rows: DataFrame, predictor, columns=FEATURE_COLUMNS, label: str = "target") -> DataFrame:
+    """How much a predictor's mean absolute error grows when one feature's values are shuffled among the rows.
+
+    Returns feature, n, mae, shuffled_mae and importance, their difference; all but the feature are null
+    without rows. Rows are dealt into groups by a hash of their content and shuffled within them by
+    turning the column round, many times for a small group, so the result doesn't depend on
+    their order and no task holds all of them. Nulls are read as 0. ``rows`` must be distinct.
+    """
+    spark, names = rows.sparkSession, list(columns)
+    bc = spark.sparkContext.broadcast(_dumps_by_value(predictor))
+    content = F.xxhash64(*sorted(rows.columns))
+    groups = F.greatest(F.ceil(rows.select(F.count(F.lit(1))).scalar() / SHUFFLE_ROWS), F.lit(1))
+    dealt = rows.select(F.pmod(content, groups).alias("_group"), content.alias("_order"),
+                        *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in names], F.col(label).alias("_label"))
+
+    def errors(group: pd.DataFrame) -> pd.DataFrame:
+        model = pickle.loads(bc.value)
+        group = group.sort_values(["_order", *names, "_label"])
+        matrix, labels, n = group[names].to_numpy("float64"), group["_label"].to_numpy("float64"), len(group)
+        error = np.abs(np.asarray(model.predict(matrix), dtype="float64") - labels)
+        turns = np.random.default_rng(n).permutation(n)[:max(1, -(-SHUFFLED_SCORES // n))]
+        out = []
+        for k, name in enumerate(names):
+            grown = 0.0
+            for turn in turns:
+                shuffled = matrix.copy()
+                shuffled[:, k] = np.roll(matrix[:, k], turn)
+                grown += (np.abs(np.asarray(model.predict(shuffled), dtype="float64") - labels) - error).sum()
+            out.append((name, n, error.sum(), grown / len(turns)))
+        return pd.DataFrame(out, columns=["feature", "n", "error", "grown"])
+
+    parts = dealt.groupBy("_group").applyInPandas(errors, "feature string, n long, error double, grown double")
+    sums = parts.groupBy("feature").agg(*[F.sum(c).alias(c) for c in ("n", "error", "grown")])
+    importance = F.col("grown") / F.col("n")
+    mae = F.col("error") / F.col("n")
+    return spark.createDataFrame([(name,) for name in names], "feature string").join(sums, "feature", "left").select(
+        "feature", "n", mae.alias("mae"), (mae + importance).alias("shuffled_mae"), importance.alias("importance"))

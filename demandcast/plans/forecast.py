@@ -101,6 +101,10 @@ def mean_baseline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.regression_metrics(test)
 
 
+def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the fixed predictor's hold-out error grows when each feature is shuffled."""
+    rows = test_rows(spark, data_dir).select("zone_id", "hour_ts", *features.FEATURE_COLUMNS, "target")
+    return scoring.permutation_importance(rows, scoring.LinearPredictor())
 
 
 # --- reference SQL -------------------------------------------------------------------

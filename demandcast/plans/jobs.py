@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandcast.functions.calendar import hour_floor, instant_to_ntz, ntz_epoch_seconds
-from demandcast.jobs import aggregate, ingest, linear_predictor, publish, replay, report, score, stream, train
+from demandcast.jobs import (aggregate, day_ahead, forecast_range, ingest, linear_predictor, publish, replay, report, score,
+                             stream, train, tune)
 from demandcast.operators import demand, grid, merge, validation
 from demandcast.plans.demand import (VALID_TRIPS_SQL, ZONE_HOUR_SQL, demand_zone_hours, ts_sql,
                                      valid_trips)
@@ -45,6 +46,24 @@ def forecast_training_job(spark: SparkSession, data_dir: str) -> DataFrame:
                      grid_bounds_path=f"{agg}/grid_bounds")
 
 
+def forecast_tuning_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The depth of the boosted trees chosen on later training hours, and its hold-out error."""
+    _, agg = _aggregated(spark, data_dir)
+    return tune.run(spark, f"{agg}/zone_hour", scratch_dir(spark, "tune"))
+
+
+def forecast_range_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next-hour forecasts with a range set on hours that the model never saw."""
+    _, agg = _aggregated(spark, data_dir)
+    return forecast_range.run(spark, f"{agg}/zone_hour", scratch_dir(spark, "range"))
+
+
+def day_ahead_forecast_job(spark: SparkSession, data_dir: str, origin: dt.datetime = dt.datetime(2022, 1, 31)) -> DataFrame:
+    """Pickups forecast per zone for each of the 24 hours from ``origin`` on."""
+    return day_ahead.run(spark, table_path(data_dir, "trips"), table_path(data_dir, "grid_spec"),
+                         scratch_dir(spark, "day-ahead"), origin)
+
+
 def batch_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecasts for every zone-hour row from the saved boosted-tree model."""
     _, agg = _aggregated(spark, data_dir)
