@@ -45,6 +45,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def hashed_sample(df: DataFrame, column: str, rows: int, wanted: int) -> DataFrame:
+    """About ``wanted`` of the ``rows`` rows of ``df``, all if it has no more, picked by a hash of ``column``.
+
+    Each task keeps its share, so what is collected from the sample doesn't grow with the table.
+    """
+    if rows <= wanted:
+        return df
+    return df.where(F.pmod(F.xxhash64(column), F.lit(1 << 40)) < int(wanted / rows * (1 << 40)))
+
+
 def row_key(*columns: str) -> F.Column:
     """A 64-bit key of a row's content, which also tells apart rows with null or repeated ids."""
     return F.xxhash64(*columns)

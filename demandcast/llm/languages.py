@@ -17,9 +17,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandcast.llm.common import byte_buffer, read_table, slices
+from demandcast.llm.common import byte_buffer, hashed_sample, read_table, slices
 
-#: Labelled documents to train on at most, in order of a hash of their ids, and characters taken of each.
+#: Labelled documents to train on, picked by a hash of their ids, and characters in a row taken from anywhere in each.
 SAMPLE, SAMPLE_CHARS = 4_000, 3_000
 #: Units in each direction, and bytes read at once; a longer word is read in parts.
 UNITS, SPAN = 16, 16
@@ -136,10 +136,13 @@ class ByteNetwork:
 
 
 def fit_languages(labelled: DataFrame) -> tuple[list[str], ByteNetwork | None]:
-    """Train on at most ``SAMPLE`` documents of ``labelled`` (doc_id, text, lang): the languages and the network."""
-    chosen = (labelled.where("text is not null and lang is not null")
-              .select("doc_id", "lang", F.substring("text", 1, SAMPLE_CHARS).alias("text"))
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE).collect())
+    """Train on about ``SAMPLE`` documents of ``labelled`` (doc_id, text, lang): the languages and the network."""
+    named = labelled.where("lang is not null")
+    first = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.greatest(F.length("text") - SAMPLE_CHARS, F.lit(0)) + 1)
+    stretch = F.substring(F.col("text"), (first + 1).cast("int"), F.lit(SAMPLE_CHARS))
+    chosen = sorted(hashed_sample(named, "doc_id", named.count(), SAMPLE).where("text is not null")
+                    .select("lang", stretch.alias("text"), F.xxhash64("doc_id").alias("place")).collect(),
+                    key=lambda row: (row.place, row.text))
     languages = sorted({row.lang for row in chosen})
     words, labels = [], []
     for row in chosen:

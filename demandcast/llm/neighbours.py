@@ -17,9 +17,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from demandcast.llm.common import read_table, saved
+from demandcast.llm.common import hashed_sample, read_table, saved
 
-#: Vectors that centroids are fitted on at most, in order of a hash of their ids.
+#: Vectors that centroids are fitted on, picked by a hash of their ids.
 SAMPLE = 20_000
 #: Vectors per list in the mean, and lists at most.
 LIST_VECTORS, LISTS = 2_000, 4096
@@ -145,7 +145,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, wanted: int = 20)
     asked = clean(queries).where(F.size("embedding") == dimensions)
     norm = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda s, x: s + x * x))
     space = InnerProductSpace(dimensions, found.agg(F.max(norm)).first()[0])
-    chosen = found.orderBy(F.xxhash64("vec_id"), "vec_id").select("vec_id", "embedding").limit(SAMPLE).collect()
+    chosen = sorted(hashed_sample(found, "vec_id", count, SAMPLE).select(
+        F.xxhash64("vec_id").alias("place"), "vec_id", "embedding").collect())
     names, sample = np.array([r.vec_id for r in chosen]), np.array([r.embedding for r in chosen])
     lists = int(min(LISTS, max(1, count // LIST_VECTORS), len(sample)))
     centroids = fit_centroids(space.vectors(sample), lists)

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -27,6 +28,11 @@ END_TOKEN = 0
 GROUP_DOCUMENTS = 4096
 
 
+#: A token that stands for itself where its name occurs in a text.
+NAMED_TOKEN = "<|endoftext|>"
+#: White space in a row that the fast tokeniser can't be trusted with.
+LONG_SPACE = 100_000
+
 #: How the byte-level vocabulary splits a text before merging bytes.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
@@ -37,6 +43,8 @@ class CachedEncoder:
     ``ranks_file`` holds one base64 token and its id per line. The vocabulary never
     joins a word with the space after it, so a text with single spaces may be cut
     before each space. A text with two spaces in a row is tokenised in one piece.
+    The few texts with a named token or very long white space take the slower way
+    through the same vocabulary's ``.json`` file, which stands beside ``ranks_file``.
     """
 
     #: Words remembered before the memory starts afresh.
@@ -51,12 +59,28 @@ class CachedEncoder:
         self.opens = np.zeros(max(ranks.values()) + 1, dtype=bool)
         self.opens[[rank for token, rank in ranks.items() if token.startswith(b" ")]] = True
         self.known: dict[str, bytes] = {}
+        self.slow_file, self.slow = ranks_file.removesuffix(".tiktoken") + ".json", None
+        self.space = re.compile(rf"\s{{{LONG_SPACE}}}")
+
+    def is_odd(self, text: str) -> bool:
+        return NAMED_TOKEN in text or len(text) > LONG_SPACE and self.space.search(text) is not None
+
+    def slow_ids(self, text: str) -> np.ndarray:
+        if self.slow is None:
+            from tokenizers import Tokenizer
+
+            self.slow = Tokenizer.from_file(self.slow_file)
+        return np.array(self.slow.encode(text, add_special_tokens=False).ids, dtype="<u4")
 
     def ids(self, text: str) -> np.ndarray:
         return self.model.encode_to_numpy(text, disallowed_special=()).astype("<u4", copy=False)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Little-endian unsigned 32-bit ids of every text."""
+        odd = {k: self.slow_ids(text).tobytes() for k, text in enumerate(texts) if self.is_odd(text)}
+        if odd:
+            rest = iter(self.encode([text for k, text in enumerate(texts) if k not in odd]))
+            return [odd[k] if k in odd else next(rest) for k in range(len(texts))]
         if len(self.known) > self.LIMIT:
             self.known.clear()
         self.known.setdefault("", self.ids(" ").tobytes())

@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from demandcast.llm.common import read_table
 
-TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>|<[/a-zA-Z][^>]*\Z",
+#: As browsers read it, a quote in a tag has a meaning only right after an equals sign.
+TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*(?:\"[^\"]*\"|'[^']*')|[^>])*+)>|<[!?][^>]*>|<[/a-zA-Z][^>]*\Z",
                    re.S)
 ATTRIBUTES = re.compile(r"(?:\b(?:class|id|role)\s*=\s*)(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 #: Elements without an end tag.

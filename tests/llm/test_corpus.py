@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from demandcast.llm import languages, licences, mixing, neighbours, packing, pages, toxicity
+from demandcast.llm.common import hashed_sample
 
 #: Made up for the test: odd spacing, scripts, the text of a special token, a long word.
 TEXTS = ["Hello  world", " lead", "trail ", "a\n b\n\n c", "naïve café 你好 \U0001f600", "", None, "<|endoftext|> plain",
@@ -26,7 +27,6 @@ def test_packing_is_an_exact_round_trip(spark):
     from tokenizers import Tokenizer
 
     whole = Tokenizer.from_file(packing.tokenizer_path("byte_bpe_50k.json"))
-    whole.encode_special_tokens = True
     pieces = packing.token_pieces(docs(spark, TEXTS), packing.tokenizer_path(), 64)
     packed = packing.pack(pieces, len(TEXTS), 64, group_documents=4).collect()
     for k, text in enumerate(TEXTS):
@@ -46,6 +46,17 @@ def test_packing_is_an_exact_round_trip(spark):
     assert packing.pack(pieces.where("false"), 0).count() == 0
 
 
+def test_odd_texts_have_the_ids_of_the_vocabulary(spark):
+    """White space too long for the fast tokeniser, made up for the test, beside plain texts."""
+    from tokenizers import Tokenizer
+
+    texts = ["plain text", " " * 1_000_000, "end <|endoftext|> here", "a" + "\n" * 1_000_000 + "b c", "x  y"]
+    whole = Tokenizer.from_file(packing.tokenizer_path("byte_bpe_50k.json"))
+    want = [np.array(whole.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+    assert packing.CachedEncoder(packing.tokenizer_path()).encode(texts) == want
+    assert packing.token_pieces(docs(spark, texts), packing.tokenizer_path()).count() > 1000
+
+
 def test_first_fit_takes_the_first_bin_with_room():
     bins, room = packing.FirstFit(10), []
     for length in [7, 6, 3, 4, 10, 2, 1, 1, 5, 5, 5]:
@@ -116,6 +127,15 @@ def test_containers_of_the_article_are_kept(start, end):
     assert pages.main_text(page) == "\n".join(article)
 
 
+def test_stray_quotes_in_tags():
+    """The broken tags are made up for the test."""
+    page = ('<body><div><p class="a"">The first paragraph says what happened.</p>'
+            "<img alt=it's src=x><p title='a > b'>"
+            'The second tells who was there.</p><p class=">The third has an open quote.</p></div></body>')
+    assert pages.main_text(page) == ("The first paragraph says what happened.\nThe second tells who was there.\n"
+                                                        "The third has an open quote.")
+
+
 def test_long_comments_are_not_the_article():
     article = "<div id=text><p>The first paragraph of the article says what happened.</p><p>The second one tells who was there.</p></div>"
     comments = "<div class=comment-list>" + "<p>A reader has a lot to say about all of this.</p>" * 4 + "</div>"
@@ -204,3 +224,8 @@ def test_classifiers_without_labels(spark):
     found = languages.identify_languages(df.select("doc_id", "text"), *languages.fit_languages(
         df.withColumn("lang", F.lit(None).cast("string"))))
     assert {r.lang_pred for r in found.collect()} == {"und"}
+
+
+def test_samples_keep_their_size(spark):
+    sizes = [hashed_sample(spark.range(n), "id", n, 1000).count() for n in (500, 20_000, 200_000)]
+    assert sizes[0] == 500 and all(850 < size < 1150 for size in sizes[1:])
