@@ -3,8 +3,8 @@
 Every pair of neighbouring words votes with its count on each bit of the fingerprint,
 for or against by the bits of its own hash. Similar texts differ in few bits. Two
 fingerprints of four words of 64 bits that differ in at most 31 bits have a word with
-at most 7 differences, and so a byte of that word in common. A table for each byte
-brings every such pair together, and one look at the word tells nearly all others apart.
+at most 7 differences, and so some blocks of that word in common. Tables by such blocks
+bring every such pair together, and one look at the word tells nearly all others apart.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 import math
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,8 @@ from demandcast.llm.common import (BASE, byte_buffer, group_bounds, mixed, read_
 BITS, RADIUS = 256, 31
 #: Fingerprints that are compared with ``TILE_ROWS`` others at once.
 BLOCK_ROWS, TILE_ROWS = 64, 2048
+#: Rows with one key in the mean beyond which keys take in one more block, and blocks in a key at most.
+KEY_ROWS, MOST_SHARED = 4096, 5
 #: Documents in a range of ids, which one task reads in order, and ranges at most.
 RANGE_DOCUMENTS, RANGES = 5_000, 4096
 
@@ -142,53 +145,99 @@ def edited_fingerprints(docs: DataFrame, range_documents: int = RANGE_DOCUMENTS)
               "edited_fingerprint string, near_edited double, near_next double")
 
 
-def near_fingerprints(fingerprints: DataFrame, radius: int = RADIUS, block_rows: int = BLOCK_ROWS) -> DataFrame:
+class BlockTables:
+    """Keys that bring together all fingerprints within ``radius`` bits.
+
+    Two such fingerprints have a word of 64 bits with at most a quarter of the differences. Cut into
+    as many blocks and ``shared`` more, that word has at least ``shared`` blocks in common. There is a table for each
+    choice of them. More shared blocks make more tables, but longer keys that fewer rows have in common.
+    """
+
+    def __init__(self, radius: int, rows: int):
+        self.limit = radius // (BITS // 64)
+        self.shared = next((t for t in range(1, MOST_SHARED) if rows <= KEY_ROWS * 2 ** (t * 64 // (self.limit + t))), MOST_SHARED)
+        cuts = [64 * k // (self.limit + self.shared) for k in range(self.limit + self.shared + 1)]
+        self.blocks = [(low, (1 << high - low) - 1) for low, high in zip(cuts, cuts[1:])]
+        self.masks = [np.uint64(mask << low) for low, mask in self.blocks]
+        self.tables = [(word, chosen) for word in range(BITS // 64)
+                       for chosen in combinations(range(len(self.blocks)), self.shared)]
+
+    def keys(self, codes: np.ndarray) -> np.ndarray:
+        """A key for each row of 64-bit words and each table."""
+        parts = [(codes >> np.uint64(low)) & np.uint64(mask) for low, mask in self.blocks]
+        keys = np.empty((len(codes), len(self.tables)), dtype=np.int64)
+        for number, (word, chosen) in enumerate(self.tables):
+            key = np.zeros(len(codes), dtype=np.uint64)
+            for block in chosen:
+                key = key << np.uint64(self.blocks[block][1].bit_length()) | parts[block][:, word]
+            keys[:, number] = mixed(key + np.uint64(number) * np.uint64(BASE)).view(np.int64)
+        return keys
+
+    def counts_here(self, number: int, apart: np.ndarray, radius: int) -> np.ndarray:
+        """Which of the differences ``apart`` are within the radius and belong to this table, the first that they share."""
+        word, chosen = self.tables[number]
+        bits = np.bitwise_count(apart)
+        here = (bits.sum(axis=1) <= radius) & ((bits <= self.limit).argmax(axis=1) == word)
+        own = apart[:, word]
+        for block, mask in enumerate(self.masks[:max(chosen) + 1]):
+            here &= ((own & mask) == 0) == (block in chosen)
+        return here
+
+
+def near_fingerprints(fingerprints: DataFrame, radius: int = RADIUS, block_rows: int = BLOCK_ROWS,
+                      rows: int | None = None) -> DataFrame:
     """How many other fingerprints each distinct one (fingerprint, in hex) has within ``radius`` bits.
 
-    Exact for a radius of up to 31. A pair counts in the table of one byte only: the first
-    in common in the first word with few differences. So none counts twice and no pair is
-    ever written out. Those without a near one are left out.
+    Exact. A pair counts in one table only, so none counts twice and no pair is ever written out.
+    Those without a near one are left out. Keys grow longer with the number of
+    fingerprints (``rows``, counted if not given), so that few rows have one in common.
     """
     if not 0 <= radius < BITS // 8:
         raise ValueError(f"radius must be from 0 to {BITS // 8 - 1}, not {radius}")
-    limit = radius // (BITS // 64)
     distinct = fingerprints.select("fingerprint").where("fingerprint is not null").distinct()
-    tables = distinct.select(F.unhex("fingerprint").alias("code"), F.explode(F.array(*(
-        F.conv(F.substring("fingerprint", 2 * k + 1, 2), 16, 10).cast("int") + 256 * k
-        for k in range(BITS // 8)))).alias("key"))
-
-    def pairs(codes: np.ndarray, place: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Numbers of the near ones among ``codes``, which have the byte at ``place`` in common."""
-        at, byte = divmod(place, 8)
-        word = np.ascontiguousarray(codes[:, at])
+    tables = BlockTables(radius, distinct.count() if rows is None else rows)
+    numbers = np.arange(len(tables.tables), dtype=np.int16)
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            step = max(1, (1 << 20) // len(numbers))
+            for at in range(0, batch.num_rows, step):
+                part = batch.column("code").slice(at, step)
+                codes = byte_buffer(part)[0].view(np.uint64).reshape(-1, BITS // 64)
+                yield pa.record_batch([part.take(pa.array(np.repeat(np.arange(len(codes)), len(numbers)))),
+                                       pa.array(np.tile(numbers, len(codes))), pa.array(tables.keys(codes).ravel())],
+                                      ["code", "number", "key"])
+
+    def pairs(codes: np.ndarray, number: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Numbers of the near ones among ``codes``, which have their key in table ``number`` in common."""
+        word = np.ascontiguousarray(codes[:, tables.tables[number][0]])
         for top in range(0, len(word), block_rows):
             for left in range(top, len(word), TILE_ROWS):
-                few = np.bitwise_count(word[top:top + block_rows, None] ^ word[left:left + TILE_ROWS]) <= limit
+                few = np.bitwise_count(word[top:top + block_rows, None] ^ word[left:left + TILE_ROWS]) <= tables.limit
                 a, b = np.divmod(np.flatnonzero(few), few.shape[1])
                 a, b = a + top, b + left
                 a, b = a[a < b], b[a < b]
                 if len(a):
-                    apart = codes[a] ^ codes[b]
-                    bits = np.bitwise_count(apart)
-                    same = np.ascontiguousarray(apart[:, at]).view(np.uint8).reshape(-1, 8) == 0
-                    here = ((bits.sum(axis=1) <= radius) & ((bits <= limit).argmax(axis=1) == at)
-                            & (same.argmax(axis=1) == byte))
+                    here = tables.counts_here(number, codes[a] ^ codes[b], radius)
                     yield a[here], b[here]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "key", 1 << 20):
             codes = byte_buffer(table.column("code"))[0].view(np.uint64).reshape(-1, BITS // 64)
-            keys = table.column("key").to_numpy()
-            bounds = group_bounds(keys)
+            keys, own = table.column("key").to_numpy(), table.column("number").to_numpy()
+            # Keys are hashes: two tables may have one in common, but their rows don't mix.
+            bounds = group_bounds(keys * len(numbers) + own)
             near = np.zeros(len(codes), dtype=np.int64)
             for lo, hi in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
-                for a, b in pairs(codes[lo:hi], int(keys[lo]) // 256):
-                    near[lo:hi] += np.bincount(a, minlength=hi - lo) + np.bincount(b, minlength=hi - lo)
+                if hi - lo > 1:
+                    for a, b in pairs(codes[lo:hi], int(own[lo])):
+                        near[lo:hi] += np.bincount(a, minlength=hi - lo) + np.bincount(b, minlength=hi - lo)
             found = np.flatnonzero(near)
             yield pa.record_batch([table.column("code").take(pa.array(found)).combine_chunks(),
                                    pa.array(near[found])], ["code", "near"])
 
-    return (tables.repartition("key").sortWithinPartitions("key").mapInArrow(count, "code binary, near long")
+    dealt = distinct.select(F.unhex("fingerprint").alias("code")).mapInArrow(deal, "code binary, number short, key long")
+    return (dealt.repartition("key").sortWithinPartitions("key", "number").mapInArrow(count, "code binary, near long")
             .groupBy("code").agg(F.sum("near").alias("near"))
             .select(F.lower(F.hex("code")).alias("fingerprint"), "near"))
 

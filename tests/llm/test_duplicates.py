@@ -165,8 +165,8 @@ def test_edited_texts_are_near(spark):
     assert {r.fingerprint: r.near for r in near.collect()} == dict.fromkeys(codes, 1)
 
 
-@pytest.mark.parametrize("block_rows", [64, 3])
-def test_near_fingerprints_equal_brute_force_up_to_the_radius(spark, block_rows):
+@pytest.mark.parametrize("block_rows, rows", [(64, None), (3, None), (64, 10_000_000), (64, 10**9)])
+def test_near_fingerprints_equal_brute_force_up_to_the_radius(spark, block_rows, rows):
     draw = np.random.default_rng(2)
     base = np.unpackbits(draw.integers(0, 256, (4, 32), dtype=np.uint8), axis=1)
     table = base[draw.integers(0, 4, 300)]
@@ -175,7 +175,7 @@ def test_near_fingerprints_equal_brute_force_up_to_the_radius(spark, block_rows)
     table = np.unique(np.packbits(table, axis=1), axis=0)
     near = (np.bitwise_count(table[:, None] ^ table).sum(2) <= fingerprints.RADIUS).sum(1) - 1
     df = spark.createDataFrame([(c.tobytes().hex(),) for c in table], "fingerprint string")
-    got = {r.fingerprint: r.near for r in fingerprints.near_fingerprints(df, block_rows=block_rows).collect()}
+    got = {r.fingerprint: r.near for r in fingerprints.near_fingerprints(df, block_rows=block_rows, rows=rows).collect()}
     assert [got.get(c.tobytes().hex(), 0) for c in table] == near.tolist()
 
 
