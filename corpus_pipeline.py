@@ -15,8 +15,8 @@ from demandcast.llm.packing import pack, token_pieces, tokenizer_path
 from demandcast.llm.repeats import cut_repeats
 from demandcast.llm.toxicity import clean_documents, fit_toxicity
 
-#: Bytes of a repeated passage that is cut: less than fifty words take.
-PASSAGE_BYTES = 250
+#: Bytes of a repeated passage that is cut. Fifty words take about 300, and hardly ever less than this.
+PASSAGE_BYTES = 150
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
