@@ -95,6 +95,19 @@ def validate_trips(trips: DataFrame, grid: Grid, period: Period = Period()) -> D
     return valid_rows(trips, grid, period).dropDuplicates().select(*typed_trip_columns())
 
 
+def valid_pickups(trips: DataFrame, grid: Grid, period: Period = Period()) -> DataFrame:
+    """Pickup time and point of each distinct valid trip record: all that counting by place and time needs.
+
+    Repeats are told by 128 bits that stand for the whole record, so the shuffle carries
+    these instead of its fifteen columns. Which columns are null is part of the digest.
+    """
+    rows = valid_rows(trips, grid, period)
+    nulls = F.concat(*[F.isnull(c).cast("int").cast("string") for c in TRIP_COLUMNS])
+    digest = [F.xxhash64(F.lit(seed), nulls, *TRIP_COLUMNS).alias(f"_digest{seed}") for seed in (1, 2)]
+    return (rows.select("pickup_datetime", "pickup_latitude", "pickup_longitude", *digest).dropDuplicates()
+            .select(parse_local_time("pickup_datetime").alias("pickup_datetime"), "pickup_latitude", "pickup_longitude"))
+
+
 def quarantine_trips(trips: DataFrame, grid: Grid, period: Period = Period()) -> DataFrame:
     """Every rejected raw record with its reason (repeats kept, values unchanged)."""
     return (trips.select(*TRIP_COLUMNS)

@@ -28,8 +28,8 @@ def valid_trips(spark: SparkSession, data_dir: str, grid_id: int = 1) -> DataFra
     return validation.validate_trips(raw_trips(spark, data_dir), load_grid(spark, data_dir, grid_id))
 
 
-def zoned_valid_trips(spark: SparkSession, data_dir: str, grid_id: int = 1) -> DataFrame:
-    """Validated trips with their cell of the grid spanned by their own extent.
+def zoned_valid_trips(spark: SparkSession, data_dir: str, grid_id: int = 1, validate=validation.validate_trips) -> DataFrame:
+    """Validated trips, as ``validate`` returns them, with their cell of the grid spanned by their own extent.
 
     Minimum and maximum do not change when exact repeats are removed, so the
     extent is taken from the filtered rows before the de-duplication shuffle.
@@ -37,7 +37,7 @@ def zoned_valid_trips(spark: SparkSession, data_dir: str, grid_id: int = 1) -> D
     box = load_grid(spark, data_dir, grid_id)
     raw = raw_trips(spark, data_dir)
     bounds = grid.extent(validation.valid_rows(raw, box))
-    return grid.assign_data_grid(validation.validate_trips(raw, box), bounds, bins=GRID_BINS)
+    return grid.assign_data_grid(validate(raw, box), bounds, bins=GRID_BINS)
 
 
 def demand_zone_hours(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +48,8 @@ def demand_zone_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     is materialised once in the checkpoint folder and its lineage cut there.
     """
     checkpoint_root(spark)
-    return demand.zone_hour_counts(zoned_valid_trips(spark, data_dir)).checkpoint(eager=True)
+    pickups = zoned_valid_trips(spark, data_dir, validate=validation.valid_pickups)
+    return demand.zone_hour_counts(pickups).checkpoint(eager=True)
 
 
 def _timed_trips(spark: SparkSession, data_dir: str) -> DataFrame:

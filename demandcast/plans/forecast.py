@@ -89,13 +89,20 @@ def forecast_error_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def persistence_baseline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Metrics of 'next count equals this count' on the hold-out rows."""
-    test = test_rows(spark, data_dir).withColumn("prediction", F.col("pickups").cast("double"))
+    return persistence_metrics(split_rows(spark, data_dir))
+
+
+def persistence_metrics(rows: DataFrame) -> DataFrame:
+    test = rows.where(F.col("split") == "test").withColumn("prediction", F.col("pickups").cast("double"))
     return scoring.regression_metrics(test)
 
 
 def mean_baseline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Metrics of the constant 'mean training label' forecast on the hold-out rows."""
-    rows = split_rows(spark, data_dir)
+    return mean_metrics(split_rows(spark, data_dir))
+
+
+def mean_metrics(rows: DataFrame) -> DataFrame:
     mean_train = rows.where(F.col("split") == "train").select(F.avg("target")).scalar()
     test = rows.where(F.col("split") == "test").withColumn("prediction", mean_train)
     return scoring.regression_metrics(test)

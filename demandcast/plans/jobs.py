@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandcast.functions.calendar import hour_floor, instant_to_ntz, ntz_epoch_seconds
-from demandcast.jobs import (aggregate, day_ahead, forecast_range, ingest, linear_predictor, publish, replay, report, score,
+from demandcast.jobs import (aggregate, csv_forecast, day_ahead, forecast_range, ingest, linear_predictor, publish, replay, report, score,
                              stream, train, tune)
 from demandcast.operators import demand, grid, merge, validation
 from demandcast.plans.demand import (VALID_TRIPS_SQL, ZONE_HOUR_SQL, demand_zone_hours, ts_sql,
@@ -58,6 +58,15 @@ def forecast_range_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast_range.run(spark, f"{agg}/zone_hour", scratch_dir(spark, "range"))
 
 
+def csv_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next-hour forecasts from a folder of headed CSV exports, restored from their archived lines."""
+    exports = scratch_dir(spark, "exports")
+    (read_table(spark, data_dir, "trip_csv_lines").repartition("file_name")
+     .sortWithinPartitions("file_name", "line_number").select("file_name", "line")
+     .write.partitionBy("file_name").text(exports))
+    return csv_forecast.run(spark, exports, table_path(data_dir, "grid_spec"), scratch_dir(spark, "csv-forecast"))
+
+
 def day_ahead_forecast_job(spark: SparkSession, data_dir: str, origin: dt.datetime = dt.datetime(2022, 1, 31)) -> DataFrame:
     """Pickups forecast per zone for each of the 24 hours from ``origin`` on."""
     return day_ahead.run(spark, table_path(data_dir, "trips"), table_path(data_dir, "grid_spec"),

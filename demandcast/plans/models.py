@@ -38,8 +38,9 @@ CLOCK_GBT = replace(GBT, basis="clock")
 def _fingerprint(spark: SparkSession, data_dir: str, spec: ForecasterSpec) -> str:
     """Names the data by path, size and time of every file, and the settings of the model."""
     def state(table):
-        files = spark.read.parquet(table_path(data_dir, table)).select(
-            "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+        # Only the files are listed; without their content column none is opened.
+        files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(table_path(data_dir, table))
+                 .select("path", "length", "modificationTime"))
         return str(files.agg(F.count("*"), F.sum(F.xxhash64("*").cast("decimal(38,0)"))).first())
 
     text = json.dumps({"data": [state("trips"), state("grid_spec")], "spec": asdict(spec)}, sort_keys=True)
@@ -61,16 +62,18 @@ def split_rows_for(spark: SparkSession, data_dir: str, spec: ForecasterSpec) ->
 
 
 def stored_model(spark: SparkSession, data_dir: str,
-                 spec: ForecasterSpec = GBT) -> tuple[PipelineModel, str]:
+                 spec: ForecasterSpec = GBT, rows: DataFrame | None = None) -> tuple[PipelineModel, str]:
     """The model of ``spec`` fitted on the train rows of ``data_dir``, and its path.
 
-    Fitted once and saved in the model store; later calls load it.
+    Fitted once and saved in the model store; later calls load it. ``rows`` are the split rows
+    of ``data_dir``, if the caller has them already.
     """
     path = f"{checkpoint_root(spark)}/demandcast/models/{spec.kind}-{spec.basis}-" \
            f"{_fingerprint(spark, data_dir, spec)}"
     if models.exists(path):
         return models.load(path)[0], path
-    train = split_rows_for(spark, data_dir, spec).where(F.col("split") == "train")
+    rows = split_rows_for(spark, data_dir, spec) if rows is None else rows
+    train = rows.where(F.col("split") == "train")
     model = models.fit(train, spec)
     try:
         models.save(model, path, spec, grid_bounds=grid_bounds_record(spark, data_dir))
@@ -81,10 +84,10 @@ def stored_model(spark: SparkSession, data_dir: str,
     return model, path
 
 
-def _test_predictions(spark: SparkSession, data_dir: str, spec: ForecasterSpec) -> DataFrame:
-    model, _ = stored_model(spark, data_dir, spec)
-    test = split_rows_for(spark, data_dir, spec).where(F.col("split") == "test")
-    return models.predict(model, test, "predicted").select(*KEY, "target", "predicted")
+def _test_predictions(spark: SparkSession, data_dir: str, spec: ForecasterSpec, rows: DataFrame | None = None) -> DataFrame:
+    rows = split_rows_for(spark, data_dir, spec) if rows is None else rows
+    model, _ = stored_model(spark, data_dir, spec, rows)
+    return models.predict(model, rows.where(F.col("split") == "test"), "predicted").select(*KEY, "target", "predicted")
 
 
 def gbt_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,12 +144,14 @@ def model_persistence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Boosted trees, random forest and the two naive baselines on the same hold-out."""
+    rows = forecast.split_rows(spark, data_dir)  # the zone-hour table is built once for all four
+
     def tree_metrics(spec):
-        scored = _test_predictions(spark, data_dir, spec).withColumnRenamed("predicted", "prediction")
+        scored = _test_predictions(spark, data_dir, spec, rows).withColumnRenamed("predicted", "prediction")
         return scoring.regression_metrics(scored).select(F.lit(spec.kind).alias("model"), "*")
 
-    naive = [forecast.persistence_baseline_metrics(spark, data_dir).select(F.lit("persistence").alias("model"), "*"),
-             forecast.mean_baseline_metrics(spark, data_dir).select(F.lit("mean").alias("model"), "*")]
+    naive = [forecast.persistence_metrics(rows).select(F.lit("persistence").alias("model"), "*"),
+             forecast.mean_metrics(rows).select(F.lit("mean").alias("model"), "*")]
     out = tree_metrics(GBT).unionByName(tree_metrics(FOREST))
     for df in naive:
         out = out.unionByName(df)

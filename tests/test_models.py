@@ -164,3 +164,13 @@ def test_stream_zone_scores_use_the_clock_model(spark, data):
     rows = again.collect()
     assert rows and all(r.again == r.predicted_next_hour_pickups for r in rows)
     assert scored.count() == stream.stream_zone_features(spark, data).count()
+
+
+def test_stored_models_follow_the_files(spark, tmp_path):
+    for table in ("trips", "grid_spec"):
+        spark.range(3).write.parquet(f"{tmp_path}/{table}.parquet")
+    before = model_plans._fingerprint(spark, str(tmp_path), GBT)
+    assert model_plans._fingerprint(spark, str(tmp_path), GBT) == before
+    assert model_plans._fingerprint(spark, str(tmp_path), replace(GBT, depth=3)) != before
+    spark.range(1).write.mode("append").parquet(f"{tmp_path}/trips.parquet")
+    assert model_plans._fingerprint(spark, str(tmp_path), GBT) != before
