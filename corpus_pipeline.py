@@ -15,8 +15,9 @@ from demandcast.llm.packing import pack, token_pieces, tokenizer_path
 from demandcast.llm.repeats import cut_repeats
 from demandcast.llm.toxicity import clean_documents, fit_toxicity
 
-#: Bytes of a repeated passage that is cut. Fifty words take about 300, and hardly ever less than this.
-PASSAGE_BYTES = 150
+#: Bytes of a repeated passage that is cut. Fifty words take about 300; one stretch in seventy, of very short words,
+#: takes less and stays. A lower limit would also cut shorter passages out of clean documents.
+PASSAGE_BYTES = 250
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

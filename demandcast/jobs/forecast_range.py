@@ -29,7 +29,8 @@ def range_factors(scored: DataFrame, share: float) -> DataFrame:
     miss = (F.col("target") - F.col("predicted")) / F.sqrt(F.greatest("predicted", F.lit(1.0)))
     side = round((1 - share) / 2, 12)
     quantile = lambda q: F.expr(f"percentile_disc({q}) WITHIN GROUP (ORDER BY miss)")
-    return scored.select(miss.alias("miss")).agg(quantile(side).alias("low_factor"), quantile(round(1 - side, 12)).alias("high_factor"))
+    return scored.select(miss.alias("miss")).agg(quantile(side).alias("low_factor"),
+                                                 quantile(round(1 - side, 12)).alias("high_factor"))
 
 
 def with_range(scored: DataFrame, low: float | None, high: float | None) -> DataFrame:
@@ -52,12 +53,14 @@ def run(spark: SparkSession, zone_hour_path: str, out: str, calibrate_from: dt.d
         write_headed_csv(range_factors(scored.where("part = 'calibrate'"), share), f"{out}/range", overwrite)
         factors = read_headed_csv(spark, f"{out}/range", spark.createDataFrame([], RANGE_SCHEMA).schema).first()
         ranged = with_range(scored, factors.low_factor, factors.high_factor)
-        write_headed_csv(ranged.select("zone_id", "hour_ts", "part", "target", "predicted", "low", "high"), f"{out}/forecast", overwrite)
+        write_headed_csv(ranged.select("zone_id", "hour_ts", "part", "target", "predicted", "low", "high"),
+                         f"{out}/forecast", overwrite)
     finally:
         rows.unpersist()
     forecast = read_headed_csv(spark, f"{out}/forecast", spark.createDataFrame([], FORECAST_SCHEMA).schema)
     within = F.col("target").between(F.col("low"), F.col("high")).cast("int")
-    write_headed_csv(forecast.where("part = 'test'").agg(F.count("*").alias("n"), F.avg(within).alias("within")), f"{out}/coverage", overwrite)
+    write_headed_csv(forecast.where("part = 'test'").agg(F.count("*").alias("n"), F.avg(within).alias("within")),
+                     f"{out}/coverage", overwrite)
     return forecast
 
 

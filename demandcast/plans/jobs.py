@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandcast.functions.calendar import hour_floor, instant_to_ntz, ntz_epoch_seconds
-from demandcast.jobs import (aggregate, csv_forecast, day_ahead, forecast_range, ingest, linear_predictor, publish, replay, report, score,
-                             stream, train, tune)
+from demandcast.jobs import (aggregate, csv_forecast, day_ahead, forecast_range, ingest, linear_predictor, publish,
+                             replay, report, score, stream, train, tune)
 from demandcast.operators import demand, grid, merge, validation
 from demandcast.plans.demand import (VALID_TRIPS_SQL, ZONE_HOUR_SQL, demand_zone_hours, ts_sql,
                                      valid_trips)
