@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from demandcast.functions.calendar import hour_floor, instant_to_ntz, ntz_epoch_seconds
 from demandcast.jobs import (aggregate, csv_forecast, day_ahead, forecast_range, ingest, linear_predictor, publish,
-                             replay, report, score, stream, train, tune)
+                             release, replay, report, score, stream, train, tune)
 from demandcast.operators import demand, grid, merge, validation
 from demandcast.plans.demand import (VALID_TRIPS_SQL, ZONE_HOUR_SQL, demand_zone_hours, ts_sql,
                                      valid_trips)
@@ -128,6 +128,12 @@ def trip_replay_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay.run(spark, valid_trips(spark, data_dir), scratch_dir(spark, "replay"), linear_predictor.__file__)
 
 
+def trip_release_job(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Trip counts by day and area that can be published, as no row stands for fewer than ``k`` trips."""
+    return release.run(spark, *[table_path(data_dir, t) for t in ("trips", "grid_spec", "named_areas")],
+                       scratch_dir(spark, "release"), k)
+
+
 def trip_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed trips from the raw CSV export lines, bound by header name."""
     lines = read_table(spark, data_dir, "trip_csv_lines")
@@ -220,6 +226,25 @@ SELECT pickups, hour_ts, hour(hour_ts)::INT AS hour, (dayofweek(hour_ts) + 1)::I
        0.6 * pickups + 0.01 * hour(hour_ts) + 0.02 * (dayofweek(hour_ts) + 1) AS predicted_next_hour_pickups
 FROM h WHERE hour_ts + INTERVAL 1 HOUR <= (SELECT max(pickup_datetime) FROM v) - INTERVAL 1 HOUR"""
 
+TRIP_RELEASE_JOB_SQL = f"""
+WITH p AS (SELECT row_number() OVER () AS n, * FROM ({VALID_TRIPS_SQL})),
+ends AS (SELECT n, 'from' AS side, pickup_latitude AS lat, pickup_longitude AS lon FROM p
+         UNION ALL SELECT n, 'to', dropoff_latitude, dropoff_longitude FROM p
+         WHERE NOT isnan(dropoff_latitude) AND NOT isnan(dropoff_longitude)),
+i AS (SELECT area_id, boundary, unnest(range(1, len(boundary) + 1)) AS i FROM named_areas),
+e AS (SELECT area_id, boundary[i] AS a, boundary[i % len(boundary) + 1] AS b FROM i),
+x AS (SELECT n, side, area_id FROM ends, e
+      WHERE (a.lat > lat) <> (b.lat > lat) AND lon < a.lon + (lat - a.lat) * (b.lon - a.lon) / (b.lat - a.lat)
+      GROUP BY 1, 2, 3 HAVING count(*) % 2 = 1),
+f AS (SELECT n, side, area_id, borough FROM (SELECT n, side, min(area_id) AS area_id FROM x GROUP BY 1, 2) JOIN named_areas USING (area_id)),
+t AS (SELECT pickup_datetime::DATE AS day, s.area_id AS from_area, d.area_id AS to_area, s.borough AS from_borough, d.borough AS to_borough
+      FROM p LEFT JOIN f s ON p.n = s.n AND s.side = 'from' LEFT JOIN f d ON p.n = d.n AND d.side = 'to'),
+c AS (SELECT *, count(*) AS trips FROM t GROUP BY ALL)
+SELECT day, 'area' AS level, from_area, to_area, from_borough, to_borough, trips FROM c WHERE trips >= 5
+UNION ALL
+SELECT day, 'borough', NULL, NULL, from_borough, to_borough, sum(trips) FROM c WHERE trips < 5
+GROUP BY day, from_borough, to_borough HAVING sum(trips) >= 5"""
+
 _FIELD = "NULLIF(trim(f[list_position(names, '{name}')]), '')"
 _TYPED = {
     "pickup_datetime": ts_sql(_FIELD.format(name="pickup_datetime")),
