@@ -8,11 +8,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from demandcast.functions.calendar import hour_floor, instant_to_ntz, ntz_epoch_seconds
-from demandcast.jobs import (aggregate, csv_forecast, day_ahead, forecast_range, ingest, linear_predictor, publish,
+from demandcast.jobs import (aggregate, csv_feed, csv_forecast, day_ahead, forecast_range, ingest, linear_predictor, publish,
                              release, replay, report, score, stream, train, tune)
 from demandcast.operators import demand, grid, merge, validation
 from demandcast.plans.demand import (VALID_TRIPS_SQL, ZONE_HOUR_SQL, demand_zone_hours, ts_sql,
@@ -58,15 +58,34 @@ def forecast_range_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast_range.run(spark, f"{agg}/zone_hour", scratch_dir(spark, "range"))
 
 
+def _restore_exports(lines: DataFrame, folder: str) -> None:
+    """Add archived export lines to ``folder`` as headed CSV files, one per file_name."""
+    (lines.repartition("file_name").sortWithinPartitions("file_name", "line_number").select("file_name", "line")
+     .write.mode("append").partitionBy("file_name").text(folder))
+
+
 def csv_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next-hour forecasts from a folder of headed CSV exports, restored from their archived lines."""
     exports = scratch_dir(spark, "exports")
-    (read_table(spark, data_dir, "trip_csv_lines").repartition("file_name")
-     .sortWithinPartitions("file_name", "line_number").select("file_name", "line")
-     .write.partitionBy("file_name").text(exports))
+    _restore_exports(read_table(spark, data_dir, "trip_csv_lines"), exports)
     return csv_forecast.run(spark, exports, table_path(data_dir, "grid_spec"), scratch_dir(spark, "csv-forecast"))
 
 
+def csv_feed_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The zone-hour table kept current from a folder of CSV exports that arrive in two deliveries.
+
+    Of the file names in text order, every other one comes first.
+    """
+    lines = read_table(spark, data_dir, "trip_csv_lines")
+    # One row per file, so the window without a partition stays small.
+    places = lines.select("file_name").distinct().withColumn("place", F.row_number().over(Window.orderBy("file_name")))
+    exports, out = scratch_dir(spark, "exports"), scratch_dir(spark, "csv-feed")
+    for odd in (1, 0):
+        _restore_exports(lines.join(places.where(F.col("place") % 2 == odd), "file_name", "left_semi"), exports)
+        table = csv_feed.run(spark, exports, table_path(data_dir, "grid_spec"), out)
+    return table
+
+
 def day_ahead_forecast_job(spark: SparkSession, data_dir: str, origin: dt.datetime = dt.datetime(2022, 1, 31)) -> DataFrame:
     """Pickups forecast per zone for each of the 24 hours from ``origin`` on."""
     return day_ahead.run(spark, table_path(data_dir, "trips"), table_path(data_dir, "grid_spec"),
@@ -266,6 +285,23 @@ d AS (SELECT l.file_name, l.line_number, h.names, string_split(l.txt, ',') AS f
 SELECT file_name, line_number, {", ".join(f"{v} AS {k}" for k, v in _TYPED.items())}
 FROM d WHERE len(f) = len(names)"""
 
+CSV_FEED_JOB_SQL = f"""
+WITH t AS ({TRIP_CSV_INGEST_SQL}),
+p AS (SELECT file_name, row_number() OVER (ORDER BY file_name) % 2 AS first
+      FROM (SELECT DISTINCT file_name FROM trip_csv_lines)),
+d AS (SELECT t.* EXCLUDE (file_name, line_number), max(first) AS first FROM t JOIN p USING (file_name) GROUP BY ALL),
+g AS (SELECT * FROM grid_spec WHERE grid_id = 1)
+SELECT len([i FOR i IN range(1, g.lat_bins) IF pickup_latitude > g.lat_min + i * ((g.lat_max - g.lat_min) / g.lat_bins)])::VARCHAR
+       || '_' ||
+       len([i FOR i IN range(1, g.lon_bins) IF pickup_longitude > g.lon_min + i * ((g.lon_max - g.lon_min) / g.lon_bins)])::VARCHAR
+       AS zone_id,
+       date_trunc('hour', pickup_datetime) AS hour_ts, count(*) AS pickups, count(*) FILTER (WHERE first = 0) AS added_last
+FROM d, g
+WHERE pickup_datetime >= TIMESTAMP '2022-01-01' AND pickup_datetime < TIMESTAMP '2022-02-01'
+  AND NOT isnan(pickup_latitude) AND NOT isnan(pickup_longitude)
+  AND pickup_latitude BETWEEN g.lat_min AND g.lat_max AND pickup_longitude BETWEEN g.lon_min AND g.lon_max
+GROUP BY 1, 2"""
+
 CSV_INGEST_QUARANTINE_SQL = """
 WITH l AS (SELECT file_name, line_number, line, regexp_replace(line, '\\r$', '') AS txt FROM trip_csv_lines),
 h AS (SELECT file_name, len(string_split(txt, ',')) AS n FROM l WHERE line_number = 1)

@@ -44,14 +44,14 @@ def read_headed_csv(spark: SparkSession, path: str, schema: T.StructType) -> Dat
     return raw.select(*cols)
 
 
-def read_numbered_lines(spark: SparkSession, folder: str, staged: str, overwrite: bool = False) -> DataFrame:
-    """(file_name, line_number, line) of every text file in ``folder``, by way of a copy at ``staged``.
+def read_numbered_lines(spark: SparkSession, source: str | list[str], staged: str, overwrite: bool = False) -> DataFrame:
+    """(file_name, line_number, line) of the text files in a folder or list of paths, by way of a copy at ``staged``.
 
     ``file_name`` is the whole path, since files in different sub-folders may share a name.
     Large files are read in blocks. Rows of a block are numbered where they are read, and
     the line counts of a file's earlier blocks (one row per block) are added afterwards.
     """
-    rows = spark.read.option("lineSep", "\n").text(folder).select(
+    rows = spark.read.option("lineSep", "\n").option("recursiveFileLookup", True).text(source).select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("id"),
         F.col("value").alias("line"))
