@@ -12,7 +12,8 @@ Without brokers the topic is a folder of text files: each slice is appended
 as new files with one JSON event per line, which the streaming job reads with
 the file source (``--source-format text``).  The input
 is staged once, partitioned by slice, so each slice's send reads only its own
-files.
+files.  The staging folder also records which slices have been sent, so a run
+that stopped can be resumed; only the slice it was sending may arrive twice.
 """
 
 from __future__ import annotations
@@ -38,14 +39,23 @@ def values_of(events: DataFrame) -> DataFrame:
 
 
 def run(spark: SparkSession, trips: DataFrame, staging: str, *, topic: str = "pickups",
-        topic_dir: str | None = None, brokers: str | None = None, slice_hours: int = 1) -> list[int]:
-    """Publish ``trips`` slice by slice; returns the slice numbers in sending order."""
-    staged = with_slices(trips.select("pickup_datetime", "pickup_latitude", "pickup_longitude"),
-                         slice_hours)
-    staged.write.mode("errorifexists").partitionBy("slice").parquet(staging)
+        topic_dir: str | None = None, brokers: str | None = None, slice_hours: int = 1, resume: bool = False) -> list[int]:
+    """Publish ``trips`` slice by slice; returns the slice numbers in sending order.
+
+    With ``resume`` the run that wrote ``staging`` goes on where it stopped: its staged trips
+    are sent, not ``trips``, from the first slice on that it hadn't finished.
+    """
+    log = f"{staging}/_sent"
+    if resume:
+        done = {r.id for r in spark.read.schema("id long").parquet(log).collect()}
+    else:
+        done = set()
+        staged = with_slices(trips.select("pickup_datetime", "pickup_latitude", "pickup_longitude"), slice_hours)
+        staged.write.mode("errorifexists").partitionBy("slice").parquet(staging)
+        spark.range(0).write.parquet(log)  # staging is complete
     events = spark.read.parquet(staging)
     # one row per slice: bounded by the covered time span, not by the number of trips
-    slices = sorted(r[0] for r in events.select("slice").distinct().collect())
+    slices = sorted(r[0] for r in events.select("slice").distinct().collect() if r[0] not in done)
     for s in slices:
         part = events.where(F.col("slice") == s)
         if brokers:
@@ -53,6 +63,7 @@ def run(spark: SparkSession, trips: DataFrame, staging: str, *, topic: str = "pi
                              brokers, topic)
         else:
             values_of(part).write.mode("append").text(topic_dir)
+        spark.range(s, s + 1, 1, 1).write.mode("append").parquet(log)
     return slices
 
 
@@ -64,12 +75,13 @@ def main(argv=None) -> None:
     p.add_argument("--topic-dir", default=None, help="folder topic used when no brokers are given")
     p.add_argument("--staging", required=True, help="new folder for the slice-partitioned staging copy")
     p.add_argument("--slice-hours", type=int, default=1)
+    p.add_argument("--resume", action="store_true", help="go on with the stopped run that wrote the staging folder")
     a = p.parse_args(argv)
     if not a.brokers and not a.topic_dir:
         p.error("give --brokers or --topic-dir")
     spark = session(a, "event-publishing")
     sent = run(spark, spark.read.parquet(a.trips), a.staging, topic=a.topic, topic_dir=a.topic_dir,
-               brokers=a.brokers, slice_hours=a.slice_hours)
+               brokers=a.brokers, slice_hours=a.slice_hours, resume=a.resume)
     print(f"sent {len(sent)} slices")
 
 

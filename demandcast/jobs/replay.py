@@ -29,12 +29,19 @@ class FilePredictor:
             self.source, self.path = f.read(), path
         self._predict = None
 
-    def predict(self, matrix):
+    def __getstate__(self):
+        return {**self.__dict__, "_predict": None}  # executors load the file themselves
+
+    def load(self):
+        """The file's ``predict`` function."""
         if self._predict is None:
             names: dict = {}
             exec(compile(self.source, self.path, "exec"), names)
             self._predict = names["predict"]
-        return self._predict(matrix)
+        return self._predict
+
+    def predict(self, matrix):
+        return self.load()(matrix)
 
 
 def score_topic(spark: SparkSession, messages: DataFrame, predictor: FilePredictor, out: str) -> DataFrame:

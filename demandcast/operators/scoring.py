@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import pickle
 import sys
+from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
@@ -33,21 +34,23 @@ def linear_prediction(weights=FIXED_WEIGHTS, columns=FEATURE_COLUMNS) -> Column:
     return out
 
 
-def regression_metrics(df: DataFrame, label: str = "target", prediction: str = "prediction") -> DataFrame:
-    """One row: n, mae, rmse, r2 (null metrics when there are no rows)."""
+def regression_metrics(df: DataFrame, label: str = "target", prediction: str = "prediction",
+                       by: Sequence[str] = ()) -> DataFrame:
+    """n, mae, rmse and r2 of all rows (null metrics when there are none), or of each group that ``by`` names."""
     y, p = F.col(label), F.col(prediction)
     err = y - p
-    agg = df.agg(F.count(F.lit(1)).alias("n"),
-                 F.avg(F.abs(err)).alias("mae"),
-                 F.avg(err * err).alias("mse"),
-                 F.sum(err * err).alias("sse"),
-                 (F.var_pop(y) * F.count(y)).alias("sst"),
-                 F.max(F.abs(err)).alias("max_err"),
-                 (F.min(y) == F.max(y)).alias("constant"))
+    agg = df.groupBy(*by).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg(F.abs(err)).alias("mae"),
+        F.avg(err * err).alias("mse"),
+        F.sum(err * err).alias("sse"),
+        (F.var_pop(y) * F.count(y)).alias("sst"),
+        F.max(F.abs(err)).alias("max_err"),
+        (F.min(y) == F.max(y)).alias("constant"))
     r2 = (F.when(F.col("n") == 0, F.lit(None).cast("double"))
           .when(F.col("constant"), F.when(F.col("max_err") == 0, 1.0).otherwise(0.0))
           .otherwise(1 - F.col("sse") / F.col("sst")))
-    return agg.select("n", "mae", F.sqrt("mse").alias("rmse"), r2.alias("r2"))
+    return agg.select(*by, "n", "mae", F.sqrt("mse").alias("rmse"), r2.alias("r2"))
 
 
 def error_by_zone(scored: DataFrame, label: str = "target", prediction: str = "prediction") -> DataFrame:

@@ -56,6 +56,33 @@ def test_publish_sends_slices_in_order(spark, tmp_path):
     assert spark.read.text(str(tmp_path / "topic")).count() == trips.count()
 
 
+def test_stopped_publishing_is_resumed(spark, tmp_path, monkeypatch):
+    import pytest
+
+    trips = demand.valid_trips(spark, sf_dir("0.001")).where("pickup_datetime < timestamp_ntz'2022-01-03'").persist()
+    staging, topic = str(tmp_path / "staging"), str(tmp_path / "topic")
+    sent, values_of = [], publish.values_of
+
+    def stops_at_third(part):
+        sent.append(part)
+        if len(sent) == 3:
+            raise RuntimeError("stopped")
+        return values_of(part)
+
+    with monkeypatch.context() as stopped:
+        stopped.setattr(publish, "values_of", stops_at_third)
+        with pytest.raises(RuntimeError, match="stopped"):
+            publish.run(spark, trips, staging, topic_dir=topic)
+    with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
+        publish.run(spark, trips, staging, topic_dir=topic)
+    slices = publish.with_slices(trips).select("slice").distinct().count()
+    assert len(publish.run(spark, trips, staging, topic_dir=topic, resume=True)) == slices - 2
+    want = publish.values_of(trips)
+    got = spark.read.text(topic)
+    assert got.count() == want.count() and got.exceptAll(want).count() == 0
+    assert publish.run(spark, trips, staging, topic_dir=topic, resume=True) == []
+
+
 def test_ingest_quarantines_bad_lines(spark, tmp_path):
     # made-up export lines for the test: reordered header, a short line, a comment, a CR ending
     rows = [("a.csv", 1, "pickup_longitude,pickup_latitude,pickup_datetime,vendor_id\r"),
