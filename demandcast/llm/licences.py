@@ -35,6 +35,16 @@ products derived from this software without specific prior written permission.""
 _ISC = """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby
 granted, provided that the above copyright notice and this permission notice appear in all copies."""
 
+#: The usual notice in programs under a GNU licence; its words differ by what it covers, the licence and its version.
+_GNU = """This {} is free software: you can redistribute it and/or modify it under the terms of the GNU {} as published by the
+Free Software Foundation, either version {} of the License, or (at your option) any later version."""
+#: Licences that source files name in a line of their own.
+_SPDX_LINES = ["MIT", "ISC", "BSD-2-Clause", "BSD-3-Clause", "Apache-2.0", "MPL-2.0", "Unlicense", "CC0-1.0", "CC-BY-4.0",
+               "CC-BY-SA-4.0", "GPL-2.0-only", "GPL-2.0-or-later", "GPL-3.0-only", "GPL-3.0-or-later", "LGPL-2.1-only",
+               "LGPL-2.1-or-later", "LGPL-3.0-only", "LGPL-3.0-or-later", "AGPL-3.0-only", "AGPL-3.0-or-later"]
+#: Creative Commons licences by address; each stands at creativecommons.org/licenses/<terms>/4.0.
+_COMMONS = ["by", "by-sa", "by-nc", "by-nd", "by-nc-sa", "by-nc-nd"]
+
 #: Notices and licence texts by SPDX identifier (or the usual name where there is none).
 TEMPLATES = [
     ("MIT", _MIT),
@@ -67,6 +77,17 @@ TEMPLATES = [
                 "work."),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
     ("all-rights-reserved", "All rights reserved."),
+    ("GPL-2.0", _GNU.format("program", "General Public License", "2")),
+    ("GPL-3.0", _GNU.format("program", "General Public License", "3")),
+    ("LGPL-2.1", _GNU.format("library", "Lesser General Public License", "2.1")),
+    ("LGPL-3.0", _GNU.format("library", "Lesser General Public License", "3")),
+    ("AGPL-3.0", _GNU.format("program", "Affero General Public License", "3")),
+    # The headings by which the full texts begin.
+    ("Apache-2.0", "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/"),
+    ("GPL-2.0", "GNU General Public License Version 2, June 1991"),
+    ("GPL-3.0", "GNU General Public License Version 3, 29 June 2007"),
+    *[(re.sub("-only|-or-later", "", name), f"SPDX-License-Identifier: {name}") for name in _SPDX_LINES],
+    *[(f"CC-{terms.upper()}-4.0", f"creativecommons.org/licenses/{terms}/4.0") for terms in _COMMONS],
 ]
 #: Least Dice coefficient of a match.
 THRESHOLD = 0.8
@@ -93,6 +114,11 @@ def _bigrams(words: F.Column) -> F.Column:
                                        lambda a, b: F.concat_ws(" ", a, b)))
 
 
+def could_match(a: F.Column, b: F.Column, threshold: float) -> F.Column:
+    """Whether sets of ``a`` and ``b`` bigrams can reach ``threshold``: the smaller one may lie wholly in the other."""
+    return 2 * F.least(a, b) >= threshold * (a + b)
+
+
 def telltale_words(templates: list[tuple[str, str]], threshold: float) -> list[str]:
     """Words of which every match of a template holds at least one.
 
@@ -123,10 +149,11 @@ def licence_notices(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATE
     telling = telltale_words(templates, threshold)
     notices = (spark.createDataFrame([(k, *t) for k, t in enumerate(templates)], "template int, licence string, notice string")
                .select("licence", _plain(normalised_words(F.translate("notice", "\n", " "))).alias("asked")).collect())
-    # A notice with words added or left out is longer or shorter than its template.
-    known = [(n.licence, n.asked, word, at, span) for n in notices for at, word in enumerate(n.asked)
+    # A notice with words added or left out is longer or shorter than its template, at either end.
+    known = [(n.licence, n.asked, word, offset, span) for n in notices for at, word in enumerate(n.asked)
              if any(t in word for t in telling)
-             for span in sorted({len(n.asked) + d * max(1, len(n.asked) // 8) for d in (-1, 0, 1)}) if span > 1]
+             for span in sorted({len(n.asked) + d * max(1, len(n.asked) // 8) for d in (-1, 0, 1)}) if span > 1
+             for offset in sorted({at, at + span - len(n.asked)}) if 0 <= offset < span]
     table = (spark.createDataFrame(known, "licence string, asked array<string>, word string, offset int, span int")
              .withColumn("asked_parts", _bigrams(F.col("asked"))))
     reach = max(row[-1] for row in known)
@@ -151,6 +178,7 @@ def licence_notices(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATE
                .withColumn("window", F.slice("near", F.col("start") - F.col("first") + 1, F.col("span")))
                .where((F.size("asked") > PHRASE) | F.element_at("window", -1).endswith("|"))
                .withColumn("parts", _bigrams(_plain(F.col("window"))))
+               .where(could_match(F.size("parts"), F.size("asked_parts"), threshold))
                .withColumn("shared", F.size(F.array_intersect("parts", "asked_parts")))
                .withColumn("score", 2 * F.col("shared") / (F.size("parts") + F.size("asked_parts")))
                .where(F.col("score") >= threshold))
