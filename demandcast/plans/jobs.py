@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from demandcast.functions.calendar import hour_floor, instant_to_ntz, ntz_epoch_seconds
-from demandcast.jobs import (aggregate, csv_feed, csv_forecast, day_ahead, forecast_range, ingest, linear_predictor, publish,
-                             release, replay, report, score, stream, train, tune)
+from demandcast.jobs import (aggregate, area_forecast, csv_feed, csv_forecast, day_ahead, forecast_range, ingest,
+                             linear_predictor, publish, release, replay, report, score, stream, train, tune)
 from demandcast.operators import demand, grid, merge, validation
 from demandcast.plans.demand import (VALID_TRIPS_SQL, ZONE_HOUR_SQL, demand_zone_hours, ts_sql,
                                      valid_trips)
@@ -92,6 +92,12 @@ def day_ahead_forecast_job(spark: SparkSession, data_dir: str, origin: dt.dateti
                          scratch_dir(spark, "day-ahead"), origin)
 
 
+def named_area_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next-hour forecasts for every named area and hour."""
+    return area_forecast.run(spark, *[table_path(data_dir, t) for t in ("trips", "grid_spec", "named_areas")],
+                             scratch_dir(spark, "area-forecast"))
+
+
 def batch_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecasts for every zone-hour row from the saved boosted-tree model."""
     _, agg = _aggregated(spark, data_dir)
