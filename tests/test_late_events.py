@@ -46,3 +46,17 @@ def test_a_week_of_daily_runs(spark, tmp_path):
     assert assert_same_rows(late.late_events(written), con, stream.STREAM_LATE_EVENTS_SQL) == 4
     closed = f"SELECT hour_ts, counted FROM ({stream.STREAM_LATE_DATA_SQL}) WHERE emitted"
     assert assert_same_rows(late.hour_counts(written), con, closed) == 4
+
+
+def test_state_tasks_do_not_follow_the_session(spark, tmp_path):
+    topic, out = str(tmp_path / "topic"), str(tmp_path / "out")
+    append_messages(_messages(spark, [_event("00:10")], 0), topic)
+    events = good_events(read_message_stream(spark, topic), keep=("topic_partition", "msg_offset"))
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "30")
+    try:
+        run_stream(late.counts_and_late_events(events), out, f"{out}/_chk", conf=late.STATE_CONF)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+    parts = [p for p in (tmp_path / "out/_chk/state/0").iterdir() if p.name.isdigit()]
+    assert len(parts) == late.STATE_TASKS
