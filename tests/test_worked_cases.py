@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from demandcast.functions.geo import haversine_km, with_edge_bin
-from demandcast.operators import features, scoring
+from demandcast.operators import demand, features, grid, scoring
 
 
 def ts(day, hour):
@@ -33,6 +33,16 @@ def test_bins_match_edge_counting_for_many_values(spark):
     assert got == want
 
 
+def test_counting_leaves_no_filter_on_the_zone(spark):
+    trips = [(ts(1, 0), 0.0, 0.0), (ts(1, 0), 0.1, 0.1), (ts(1, 1), 9.0, 9.0), (ts(1, 1), None, 1.0), (None, 1.0, 1.0)]
+    df = spark.createDataFrame(trips, "pickup_datetime timestamp_ntz, pickup_latitude double, pickup_longitude double")
+    zoned = grid.assign_data_grid(df, {"lat_min": 0.0, "lat_max": 9.0, "lon_min": 0.0, "lon_max": 9.0})
+    counts = demand.zone_hour_counts(zoned)
+    assert {tuple(r) for r in counts.collect()} == {("0_0", ts(1, 0), 2), ("19_19", ts(1, 1), 1)}
+    filters = [line for line in counts._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Filter" in line]
+    assert filters and not any("ceil" in line.lower() for line in filters)
+
+
 # A zone-hour table with a gap in time, a one-row zone, and zones whose text
 # order differs from their numeric order.
 ZONE_HOURS = [
