@@ -130,13 +130,15 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_persistence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predictions of the fitted model before saving and after loading it back."""
-    model, _ = stored_model(spark, data_dir, GBT)
+    rows = forecast.split_rows(spark, data_dir)  # the zone-hour table is built once for the fit and the test
+    model, _ = stored_model(spark, data_dir, GBT, rows)
     path = f"{scratch_dir(spark, 'model-copy')}/forecaster"
-    models.save(model, path, GBT, grid_bounds=grid_bounds_record(spark, data_dir))
+    bounds = grid_bounds_record(spark, data_dir)
+    models.save(model, path, GBT, grid_bounds=bounds)
     # saving again replaces the copy this query just made
-    models.save(model, path, GBT, grid_bounds=grid_bounds_record(spark, data_dir), overwrite=True)
+    models.save(model, path, GBT, grid_bounds=bounds, overwrite=True)
     reloaded, _ = models.load(path)
-    test = forecast.test_rows(spark, data_dir)
+    test = rows.where(F.col("split") == "test")
     before = models.predict(model, test, "predicted_before")
     both = models.predict(reloaded, before, "predicted_after")
     return both.select(*KEY, "predicted_before", "predicted_after")

@@ -116,6 +116,14 @@ def test_model_persistence_query(spark, small_data):
     assert rows and all(r.predicted_before == r.predicted_after for r in rows)
 
 
+def test_model_persistence_builds_its_rows_once(spark, small_data, monkeypatch):
+    built, build = [], forecast.demand_zone_hours
+    monkeypatch.setattr(forecast, "demand_zone_hours", lambda *a: built.append(a) or build(*a))
+    monkeypatch.setattr(model_plans, "GBT", replace(GBT, trees=2, depth=2))
+    rows = model_plans.model_persistence(spark, small_data).collect()
+    assert len(built) == 1 and rows and all(r.predicted_before == r.predicted_after for r in rows)
+
+
 def test_holdout_metrics_match_recomputed(spark, small_data):
     m = model_plans.holdout_metrics(spark, small_data).first()
     preds = model_plans.gbt_forecast(spark, small_data).collect()
