@@ -51,7 +51,8 @@ def run(spark: SparkSession, trips: DataFrame, staging: str, *, topic: str = "pi
     else:
         done = set()
         staged = with_slices(trips.select("pickup_datetime", "pickup_latitude", "pickup_longitude"), slice_hours)
-        staged.write.mode("errorifexists").partitionBy("slice").parquet(staging)
+        # Each slice is gathered first (a large one in several parts); otherwise every task would write a file to every slice.
+        staged.hint("rebalance", F.col("slice")).write.mode("errorifexists").partitionBy("slice").parquet(staging)
         spark.range(0).write.parquet(log)  # staging is complete
     events = spark.read.parquet(staging)
     # one row per slice: bounded by the covered time span, not by the number of trips

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
-
 from demandcast.jobs import aggregate, ingest, publish, report, score, stream, train
 from demandcast.plans import demand
 from support import sf_dir
@@ -56,6 +56,14 @@ def test_publish_sends_slices_in_order(spark, tmp_path):
     assert spark.read.text(str(tmp_path / "topic")).count() == trips.count()
 
 
+def test_publishing_gathers_each_slice_before_staging(spark, tmp_path):
+    hours = [(dt.datetime(2022, 1, 1, k % 5), 40.6, -74.0) for k in range(200)]
+    trips = spark.createDataFrame(hours, "pickup_datetime timestamp_ntz, pickup_latitude double, pickup_longitude double")
+    publish.run(spark, trips.repartition(8), str(tmp_path / "staging"), topic_dir=str(tmp_path / "topic"))
+    assert len(list((tmp_path / "staging").glob("slice=*/*.parquet"))) == 5
+    assert spark.read.text(str(tmp_path / "topic")).count() == 200
+
+
 def test_stopped_publishing_is_resumed(spark, tmp_path, monkeypatch):
     import pytest
 
