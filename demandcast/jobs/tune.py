@@ -3,6 +3,9 @@
 The candidates are fitted on the training rows before a cut-off and judged on those after it.
 The hold-out rows are read only after the choice. Writes under ``out``: ``model`` (the chosen
 depth, fitted again on all training rows) and ``tuning`` (headed CSV, one row a depth).
+
+A fit is a long chain of small Spark jobs that leaves most cores idle. So every depth is fitted on
+all training rows while the candidates are still judged, and only the chosen one is kept.
 """
 
 from __future__ import annotations
@@ -47,10 +50,11 @@ def run(spark: SparkSession, zone_hour_path: str, out: str, depths: Sequence[int
         n_fit, n_valid = fit_rows.count(), valid.count()
         if not n_fit:
             raise ValueError(f"no training rows before {cutoff}")
-        errors = choose_depth(fit_rows, valid, depths, spec)
+        with ThreadPoolExecutor(max_workers=len(depths)) as pool:
+            refits = {depth: pool.submit(models.fit, train, replace(spec, depth=depth)) for depth in depths}
+            errors = choose_depth(fit_rows, valid, depths, spec)
         best = min(depths, key=lambda depth: (errors[depth] or 0.0, depth))
-        chosen = replace(spec, depth=best)
-        models.save(models.fit(train, chosen), f"{out}/model", chosen, overwrite=overwrite)
+        models.save(refits[best].result(), f"{out}/model", replace(spec, depth=best), overwrite=overwrite)
         model, _ = models.load(f"{out}/model")
         test_mae = scoring.regression_metrics(models.predict(model, test, "prediction")).first()["mae"]
     finally:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import threading
 from dataclasses import replace
 
 import numpy as np
@@ -73,6 +74,13 @@ def test_depth_is_chosen_on_later_training_rows(spark, zone_hour, tmp_path):
     assert best.test_mae == pytest.approx(again)
 
 
+def test_depths_are_refitted_while_they_are_judged(spark, zone_hour, tmp_path, monkeypatch):
+    together, fit = threading.Barrier(4, timeout=60), models.fit
+    monkeypatch.setattr(models, "fit", lambda *a: together.wait() >= 0 and fit(*a))
+    table = tune.run(spark, zone_hour, str(tmp_path / "t"), (1, 2), dt.datetime(2022, 1, 15), replace(GBT, trees=2)).collect()
+    assert sum(r.chosen for r in table) == 1
+
+
 def test_range_is_set_on_unseen_hours(spark, zone_hour, tmp_path):
     out = str(tmp_path / "r")
     got = forecast_range.run(spark, zone_hour, out, spec=SMALL).toPandas()
