@@ -145,7 +145,7 @@ def save(model: PipelineModel, path: str, spec: ForecasterSpec, *,
     """Save the model under ``path/model`` and its metadata under ``path/meta``.
     What is there is replaced only with ``overwrite``; otherwise an existing
     path is an error."""
-    spark = SparkSession.getActiveSession()
+    spark = SparkSession.active()
     writer = model.write()
     if overwrite:
         writer = writer.overwrite()
@@ -158,14 +158,14 @@ def save(model: PipelineModel, path: str, spec: ForecasterSpec, *,
 
 def load(path: str) -> tuple[PipelineModel, dict]:
     """A saved model and its metadata record."""
-    spark = SparkSession.getActiveSession()
+    spark = SparkSession.active()
     model = PipelineModel.load(f"{path}/model")
     meta = json.loads(spark.read.text(f"{path}/meta").first()[0])
     return model, meta
 
 
 def exists(path: str) -> bool:
-    spark = SparkSession.getActiveSession()
+    spark = SparkSession.active()
     try:
         spark.read.text(f"{path}/meta").first()
         PipelineModel.load(f"{path}/model")

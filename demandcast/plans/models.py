@@ -145,7 +145,10 @@ def model_persistence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Boosted trees, random forest and the two naive baselines on the same hold-out."""
+    """Boosted trees, random forest and the two naive baselines on the same hold-out.
+
+    The two fits don't depend on each other, so they run side by side.
+    """
     rows = forecast.split_rows(spark, data_dir)  # the zone-hour table is built once for all four
 
     def tree_metrics(spec):
@@ -154,8 +157,9 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
     naive = [forecast.persistence_metrics(rows).select(F.lit("persistence").alias("model"), "*"),
              forecast.mean_metrics(rows).select(F.lit("mean").alias("model"), "*")]
-    out = tree_metrics(GBT).unionByName(tree_metrics(FOREST))
-    for df in naive:
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        out, forest = pool.map(tree_metrics, (GBT, FOREST))
+    for df in (forest, *naive):
         out = out.unionByName(df)
     return out
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import threading
 from dataclasses import replace
 
 import pytest
@@ -139,6 +140,15 @@ def test_model_comparison(spark, data):
     assert rows["gbt"].mae < rows["mean"].mae and rows["forest"].mae < rows["mean"].mae
 
 
+def test_compared_models_are_fitted_side_by_side(spark, small_data, monkeypatch):
+    together, fit = threading.Barrier(2, timeout=60), models.fit
+    monkeypatch.setattr(models, "fit", lambda *a: together.wait() >= 0 and fit(*a))
+    for kind in ("GBT", "FOREST"):
+        monkeypatch.setattr(model_plans, kind, replace(getattr(models, kind), trees=3, depth=2))
+    got = model_plans.model_comparison(spark, small_data).collect()
+    assert sorted(r.model for r in got) == ["forest", "gbt", "mean", "persistence"]
+
+
 def test_gbt_clock_forecast_beats_the_mean(spark, data):
     out = model_plans.gbt_clock_forecast(spark, data).collect()
     spec = replace(GBT, basis="clock")
